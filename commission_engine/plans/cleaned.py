@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commission_engine.feeds import MANUAL, ROUTY, SCRAPERS, VOLUUM
-from commission_engine.functions.dates import event_time_with_fallback
+from commission_engine.functions.dates import event_time_with_fallback, parse_event_time
 from commission_engine.functions.deals import deal_add_amount, deal_click_rate, deal_has_clicks
-from commission_engine.functions.keys import delivery_id
+from commission_engine.functions.keys import delivery_id, row_fingerprint
 from commission_engine.operators.alias_join import match_alias
 from commission_engine.operators.deliveries import current_rows
 
@@ -218,3 +218,24 @@ SELECT comments,
        regexp_matches(comments, '\+ *clicks') AS has_plus_clicks,
        coalesce(TRY_CAST(nullif(regexp_extract(comments, 'clicks\*(\d+)', 1), '') AS INTEGER), 0) AS clicks_multiplier
 FROM (SELECT DISTINCT comments FROM deal_terms)"""
+
+
+def parse_event_dates(feeds) -> DataFrame:
+    """Distinct event-time texts of all event feeds (every delivery), parsed."""
+    texts = (feeds.traffic.select("date").unionAll(feeds.manual.select("date"))
+             .unionAll(feeds.scrapers.select("date")).unionAll(feeds.clicks.select("date")))
+    return (texts.groupBy(F.col("date").alias("date_text")).agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("parsed", parse_event_time(F.col("date_text"))))
+
+
+# Traffic line columns in file order, as the row fingerprint reads them.
+FINGERPRINT_COLUMNS = ["date", "marketing_source", "operator", "country", "country_code",
+                       "raw_earnings", "visits", "signups"]
+
+
+def row_fingerprints(traffic: DataFrame) -> DataFrame:
+    """Content fingerprint of every traffic line and how many lines share it
+    within one delivery."""
+    fp = row_fingerprint(*[F.col(c) for c in FINGERPRINT_COLUMNS])
+    return (traffic.select("filename", "landed_at", fp.alias("event_id"))
+            .groupBy("filename", "landed_at", "event_id").agg(F.count(F.lit(1)).alias("lines")))

@@ -128,13 +128,12 @@ def tracked_operator_monthly_by_year(silver: Silver) -> DataFrame:
 
 # ---------------------------------------------------------------- scraped
 
-def scraped_daily(silver: Silver, key: str, true_delta: bool = False) -> DataFrame:
-    """Day-over-day scraped commission per ``key`` id and day (decimal).
+def scraped_daily_detail(silver: Silver, key: str) -> DataFrame:
+    """Scraped totals ``t`` and raw earnings ``r`` per ``key`` id and day, with
+    the previous calendar day's values (``has_prev``, ``prev_t``, ``prev_r``).
 
     Days are report-calendar days between the first and last event date of
-    the whole fact. Commission is 0 when the id has no scraped rows on the
-    previous day, else today's total minus the previous day's raw earnings
-    (``true_delta``: minus the previous day's total).
+    the whole fact; the previous day counts only inside that range.
     """
     span = silver.fact_date_range()
     first_day = span.select("first_day").scalar()
@@ -146,11 +145,21 @@ def scraped_daily(silver: Silver, key: str, true_delta: bool = False) -> DataFra
              .groupBy(key, "event_date")
              .agg(F.sum(money("total_earnings")).alias("t"),
                   F.sum(money("raw_earnings")).alias("r")))
-    baseline = "t" if true_delta else "r"
-    prev = with_previous_day(daily, key, "event_date", [baseline])
-    commission = F.when(F.col("has_prev"), F.col("t") - F.col("prev_" + baseline)).otherwise(
+    return with_previous_day(daily, key, "event_date", ["t", "r"])
+
+
+def scraped_daily(silver: Silver, key: str, true_delta: bool = False) -> DataFrame:
+    """Day-over-day scraped commission per ``key`` id and day (decimal).
+
+    Commission is 0 when the id has no scraped rows on the previous day, else
+    today's total minus the previous day's raw earnings (``true_delta``: minus
+    the previous day's total).
+    """
+    baseline = "prev_t" if true_delta else "prev_r"
+    commission = F.when(F.col("has_prev"), F.col("t") - F.col(baseline)).otherwise(
         F.lit(0).cast(MONEY))
-    return prev.select(key, "event_date", commission.alias("commission"))
+    return scraped_daily_detail(silver, key).select(key, "event_date",
+                                                    commission.alias("commission"))
 
 
 def scraped_source_daily(silver: Silver, true_delta: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ written or collected.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,6 +19,7 @@ from commission_engine.functions.calendar import date_parts
 from commission_engine.functions.keys import delivery_id, surrogate_key
 from commission_engine.functions.money import FIXED_DEAL
 from commission_engine.operators.alias_join import match_alias
+from commission_engine.operators.deliveries import current_rows
 from commission_engine.operators.sequence import number_rows
 from commission_engine.plans import cleaned
 from commission_engine.sources.tables import FeedTables
@@ -143,6 +145,10 @@ class Silver:
     feeds: FeedTables
     calendar_start: dt.date = CALENDAR_START
     calendar_end: dt.date = CALENDAR_END
+    # Which delivery of each event file counts; lookups always use the latest.
+    event_rows: Callable[[DataFrame], DataFrame] = current_rows
+    # Which delivery of the deal file counts.
+    deal_rows: Callable[[DataFrame], DataFrame] = current_rows
 
     @cached_property
     def operator_mapping(self) -> DataFrame:
@@ -154,23 +160,24 @@ class Silver:
 
     @cached_property
     def deals(self) -> DataFrame:
-        return cleaned.clean_deals(self.feeds.deals)
+        return cleaned.clean_deals(self.deal_rows(self.feeds.deals), current=False)
 
     @cached_property
     def traffic(self) -> DataFrame:
-        return cleaned.clean_traffic(self.feeds.traffic)
+        return cleaned.clean_traffic(self.event_rows(self.feeds.traffic), current=False)
 
     @cached_property
     def manual(self) -> DataFrame:
-        return cleaned.clean_manual(self.feeds.manual, self.operator_mapping)
+        return cleaned.clean_manual(self.event_rows(self.feeds.manual), self.operator_mapping,
+                                    current=False)
 
     @cached_property
     def scraped(self) -> DataFrame:
-        return cleaned.clean_scraped(self.feeds.scrapers)
+        return cleaned.clean_scraped(self.event_rows(self.feeds.scrapers), current=False)
 
     @cached_property
     def clicks(self) -> DataFrame:
-        return cleaned.clean_clicks(self.feeds.clicks)
+        return cleaned.clean_clicks(self.event_rows(self.feeds.clicks), current=False)
 
     @cached_property
     def all_traffic(self) -> DataFrame:
