@@ -135,8 +135,8 @@ def daily_commission_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4
 def source_operator_daily_commission(silver: Silver) -> DataFrame:
     """Tracked commission per source, operator and day, not floored."""
     priced = reports.price_totals(
-        reports.tracked_totals(silver.fact, ["operator_id", "event_date"]), silver.sources)
-    names = silver.operators.select("operator_id", "operator").distinct()
+        reports.tracked_totals(silver.fact, ["operator_id", "event_date"]), silver.deal_lookup)
+    names = silver.operator_rows.distinct()
     j = priced.join(names, "operator_id", "left")
     g = j.groupBy("marketing_source", "operator", "event_date").agg(
         F.sum("commission").alias("c"), F.sum("n_rows").alias("events"))
@@ -150,8 +150,8 @@ def operator_country_monthly(silver: Silver) -> DataFrame:
             .withColumns({"year": F.year("event_date"), "month": F.month("event_date")}))
     priced = reports.price_totals(
         reports.tracked_totals(fact, ["operator_id", "country_id", "year", "month"]),
-        silver.sources)
-    names = silver.operators.select("operator_id", "operator").distinct()
+        silver.deal_lookup)
+    names = silver.operator_rows.distinct()
     countries = silver.countries.select("country_id", "country_code")
     j = priced.join(names, "operator_id").join(countries, "country_id", "left")
     g = j.groupBy("operator", "country_code", "year", "month").agg(
@@ -168,7 +168,7 @@ def scraped_missing_previous_days(silver: Silver) -> DataFrame:
         F.count(F.lit(1)).alias("scraped_days"),
         F.count_if(~F.col("has_prev")).alias("zeroed_days"),
         F.sum(F.when(~F.col("has_prev"), F.col("t"))).alias("zt"))
-    names = silver.sources.select("marketing_source_id", "marketing_source").distinct()
+    names = (daily.select("marketing_source_id", "marketing_source").distinct())
     return g.join(names, "marketing_source_id").select(
         "marketing_source", "scraped_days", F.col("zeroed_days").cast("long"),
         as_double(F.coalesce("zt", F.lit(0).cast(MONEY))).alias("zeroed_total"))

@@ -36,29 +36,32 @@ def tracked_rows(fact: DataFrame) -> DataFrame:
 
 
 def tracked_totals(fact: DataFrame, keys: list[Column | str]) -> DataFrame:
-    """Sums of tracked fact rows per marketing source id and ``keys``."""
+    """Sums of tracked fact rows per marketing source and ``keys``.
+
+    Rows without a source id have no dimension row and are left out.
+    """
     raw, clicks = money("raw_earnings"), money("clicks")
-    return (tracked_rows(fact)
-            .groupBy("marketing_source_id", *keys)
+    return (tracked_rows(fact).where(F.col("marketing_source_id").isNotNull())
+            .groupBy("marketing_source_id", "marketing_source", *keys)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(raw).alias("n_raw"),
                  F.sum(raw).alias("sum_raw"),
                  F.sum(F.coalesce(clicks, F.lit(0).cast(MONEY))).alias("sum_clicks")))
 
 
-def price_totals(totals: DataFrame, sources: DataFrame) -> DataFrame:
+def price_totals(totals: DataFrame, deal_lookup: DataFrame) -> DataFrame:
     """Commission of each total under each deal row of its source.
 
     The same three branches as a single row, applied to sums: raw earnings
-    for ``FIXED 0``; raw + rows x add amount + clicks x multiplier for
-    plus-clicks deals; otherwise raw + (rows with raw earnings) x add amount.
-    Totals whose source id has no dimension row (a NULL source) drop out.
+    for ``FIXED 0`` (also when the source has no deal or a NULL deal type);
+    raw + rows x add amount + clicks x multiplier for plus-clicks deals;
+    otherwise raw + (rows with raw earnings) x add amount. ``deal_lookup`` is
+    the small deal lookup keyed by source id (``Silver.deal_lookup``).
     """
-    dims = sources.select("marketing_source_id", "marketing_source", "deal_type", "add_amount",
-                          "has_plus_clicks", "clicks_multiplier")
-    j = totals.join(dims, "marketing_source_id")
+    j = totals.join(deal_lookup, "marketing_source_id", "left")
     zero = F.lit(0).cast(MONEY)
     add = money("add_amount")
-    commission = (F.when(F.col("deal_type") == FIXED_DEAL, F.col("sum_raw"))
+    deal_type = F.coalesce(F.col("deal_type"), F.lit(FIXED_DEAL))
+    commission = (F.when(deal_type == FIXED_DEAL, F.col("sum_raw"))
                   .when(F.col("has_plus_clicks"),
                         F.coalesce("sum_raw", zero) + F.col("n_rows") * F.coalesce(add, zero)
                         + F.col("sum_clicks") * F.coalesce("clicks_multiplier", F.lit(0)))
@@ -83,7 +86,7 @@ def in_calendar(silver: Silver, date_col: str = "event_date") -> Column:
 
 def tracked_source_daily(silver: Silver) -> DataFrame:
     """Tracked commission per marketing source and day, floored at zero."""
-    priced = price_totals(tracked_totals(silver.fact, ["event_date"]), silver.sources)
+    priced = price_totals(tracked_totals(silver.fact, ["event_date"]), silver.deal_lookup)
     daily = priced.groupBy("marketing_source", "event_date").agg(
         F.sum("commission").alias("total"))
     return daily.select("marketing_source", F.col("event_date").alias("date"),
@@ -91,7 +94,7 @@ def tracked_source_daily(silver: Silver) -> DataFrame:
 
 
 def _operator_names(silver: Silver, once: bool) -> DataFrame:
-    ops = silver.operators.select("operator_id", "operator")
+    ops = silver.operator_rows
     return ops.distinct() if once else ops
 
 
@@ -99,7 +102,7 @@ def _tracked_by_operator(silver: Silver, keys: dict[str, Column]) -> DataFrame:
     """Tracked commission per operator id and ``keys``, calendar days only."""
     fact = (silver.fact.where(F.col("operator_id").isNotNull() & in_calendar(silver))
             .withColumns(keys))
-    priced = price_totals(tracked_totals(fact, ["operator_id", *keys]), silver.sources)
+    priced = price_totals(tracked_totals(fact, ["operator_id", *keys]), silver.deal_lookup)
     return priced.groupBy("operator_id", *keys).agg(F.sum("commission").alias("total"))
 
 
@@ -138,11 +141,12 @@ def scraped_daily_detail(silver: Silver, key: str) -> DataFrame:
     span = silver.fact_date_range()
     first_day = span.select("first_day").scalar()
     last_day = span.select("last_day").scalar()
+    names = ["marketing_source"] if key == "marketing_source_id" else []
     daily = (silver.fact
              .where((F.col("source") == SCRAPED_SOURCE) & F.col(key).isNotNull()
                     & in_calendar(silver)
                     & F.col("event_date").between(first_day, last_day))
-             .groupBy(key, "event_date")
+             .groupBy(key, *names, "event_date")
              .agg(F.sum(money("total_earnings")).alias("t"),
                   F.sum(money("raw_earnings")).alias("r")))
     return with_previous_day(daily, key, "event_date", ["t", "r"])
@@ -158,15 +162,16 @@ def scraped_daily(silver: Silver, key: str, true_delta: bool = False) -> DataFra
     baseline = "prev_t" if true_delta else "prev_r"
     commission = F.when(F.col("has_prev"), F.col("t") - F.col(baseline)).otherwise(
         F.lit(0).cast(MONEY))
-    return scraped_daily_detail(silver, key).select(key, "event_date",
+    names = ["marketing_source"] if key == "marketing_source_id" else []
+    return scraped_daily_detail(silver, key).select(key, *names, "event_date",
                                                     commission.alias("commission"))
 
 
 def scraped_source_daily(silver: Silver, true_delta: bool = False) -> DataFrame:
     """Scraped commission per marketing source and day; one row per deal row."""
     daily = scraped_daily(silver, "marketing_source_id", true_delta)
-    dims = silver.sources.select("marketing_source_id", "marketing_source")
-    return daily.join(dims, "marketing_source_id").select(
+    dims = silver.deal_lookup.select("marketing_source_id")
+    return daily.join(dims, "marketing_source_id", "left").select(
         F.col("event_date").alias("date"), "marketing_source",
         as_double(F.col("commission")).alias("total_commission"))
 

@@ -119,13 +119,15 @@ def map_fact(enriched: DataFrame, operators: DataFrame) -> DataFrame:
     """
     with_op = match_alias(enriched, "operator", operators, ("variants", "operator"),
                           keep=["operator_id"], how="left", distinct=True)
+    # The source name rides along (its id is its hash, so rows stay equal or
+    # different exactly as without it); reports use it instead of a join back.
     return with_op.select(
         "event_time", "event_date",
         surrogate_key(F.col("marketing_source")).alias("marketing_source_id"),
         "operator_id",
         surrogate_key(F.col("country_code")).alias("country_id"),
         "clicks", "visits", "signups", "raw_earnings", "total_earnings",
-        "source_id", "source", "filename").distinct()
+        "source_id", "source", "filename", "marketing_source").distinct()
 
 
 def fact_order() -> list:
@@ -204,6 +206,34 @@ class Silver:
     def operators(self) -> DataFrame:
         return dim_operator(self.operator_mapping, self.countries)
 
+    @cached_property
+    def deal_lookup(self) -> DataFrame:
+        """Deal rows keyed by source id: what a source's dimension rows add.
+
+        Joined *left* to rows keyed by source id, a source with k deals gets k
+        rows and a source without deals one row with deal type ``FIXED 0`` --
+        the marketing-source dimension's rows, without rebuilding the
+        dimension from all traffic.
+        """
+        return self.deals.select(
+            surrogate_key(F.col("marketing_source")).alias("marketing_source_id"),
+            "deal_type", "add_amount", "has_plus_clicks", "clicks_multiplier").where(
+            F.col("marketing_source_id").isNotNull())
+
+    @cached_property
+    def operator_rows(self) -> DataFrame:
+        """(operator_id, operator) once per operator dimension row.
+
+        The dimension's rows are the distinct (operator, variant, country,
+        delivery) of the mapping; the country id does not change that count,
+        so the rows are read from the mapping alone.
+        """
+        return (self.operator_mapping
+                .select("operator", "variants", "country_code",
+                        delivery_id("central_mapping", F.col("filename")).alias("source_id"))
+                .distinct()
+                .select(surrogate_key(F.col("operator")).alias("operator_id"), "operator"))
+
     @cached_property
     def calendar(self) -> DataFrame:
         spark = self.feeds.traffic.sparkSession
