@@ -13,7 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commission_engine.plans import analytics, cleaned, monitoring, quality, reports, restatement
+from commission_engine.plans import (analytics, cleaned, graphs, monitoring, quality, reports,
+                                      restatement)
 from commission_engine.plans.star import Silver
 from commission_engine.sources import landing
 from commission_engine.sources.tables import load_feeds
@@ -316,3 +317,13 @@ def reprice_history(spark, root):
 
 def restatement_report_impact(spark, root):
     return restatement.restatement_report_impact(load_feeds(spark, root))
+
+
+# ------------------------------------------------------------- alias graphs
+
+def operator_alias_groups(spark, root):
+    return graphs.operator_alias_groups(silver_of(spark, root))
+
+
+def brand_source_components(spark, root):
+    return graphs.brand_source_components(silver_of(spark, root))
