@@ -270,3 +270,12 @@ def approx_operator_heavy_hitters(silver: Silver, share: float = 0.01) -> DataFr
     return (j.where((F.col("n") > 0) & (F.col("visits") >= F.col("n") * share))
             .select(F.col("year").cast("int"), F.col("month").cast("int"), "operator", "visits"))
 
+
+
+def brand_hourly_clicks(silver: Silver) -> DataFrame:
+    """Clicks and rows per tracking brand and clock hour (``day`` is the hour's date)."""
+    c = silver.clicks.where(F.col("voluum_brand").isNotNull() & F.col("event_time").isNotNull())
+    g = c.groupBy("voluum_brand", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("rows"))
+    return g.withColumn("hour", F.col("hour").cast("timestamp_ntz")).withColumn(
+        "day", F.to_date("hour"))
