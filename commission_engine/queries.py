@@ -10,11 +10,13 @@ collected.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commission_engine.plans import (analytics, cleaned, graphs, monitoring, quality, reports,
-                                      restatement)
+from commission_engine.plans import (analytics, cleaned, graphs, jobs, monitoring, quality,
+                                      reports, restatement)
+from commission_engine.session import durable_dir
 from commission_engine.plans.star import Silver
 from commission_engine.sources import landing
 from commission_engine.sources.tables import load_feeds
@@ -327,3 +329,29 @@ def operator_alias_groups(spark, root):
 
 def brand_source_components(spark, root):
     return graphs.brand_source_components(silver_of(spark, root))
+
+
+# ------------------------------------------------------------- daily runs
+
+RUN_TS = "2026-01-04 00:00:00"
+
+
+def _warehouse(spark, name):
+    return os.path.join(durable_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def traffic_daily_run(spark, root):
+    """Ingest the waiting traffic, manual and click files; publish tracked reports."""
+    return jobs.traffic_daily_run(spark, load_feeds(spark, root), landing_of(spark, root),
+                                  _warehouse(spark, "traffic-run"), RUN_TS)
+
+
+def scraper_daily_run(spark, root):
+    """Ingest the waiting scraper and click files; publish scraped reports."""
+    return jobs.scraper_daily_run(spark, load_feeds(spark, root), landing_of(spark, root),
+                                  _warehouse(spark, "scraper-run"), RUN_TS)
+
+
+def combine_daily_run(spark, root):
+    """Publish the combined daily and monthly reports."""
+    return jobs.combine_daily_run(spark, load_feeds(spark, root), _warehouse(spark, "combine-run"))
