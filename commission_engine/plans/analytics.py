@@ -172,3 +172,77 @@ def scraped_missing_previous_days(silver: Silver) -> DataFrame:
     return g.join(names, "marketing_source_id").select(
         "marketing_source", "scraped_days", F.col("zeroed_days").cast("long"),
         as_double(F.coalesce("zt", F.lit(0).cast(MONEY))).alias("zeroed_total"))
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the analytics, written the plain way (self-joins over the
+# daily report), used to check the DataFrame plans on DuckDB.
+
+_D = "CAST({} AS DECIMAL(18,4))"
+
+TOP_SOURCES_MONTHLY_SQL = f"""WITH {reports.REPORT_SQL},
+m AS (SELECT marketing_source, year(date) AS y, month(date) AS mo,
+             sum({_D.format('total_commission')}) AS c FROM g1 GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY y, mo ORDER BY c DESC, marketing_source) AS rk
+      FROM m)
+SELECT CAST(y AS INTEGER) AS year, CAST(mo AS INTEGER) AS month, CAST(rk AS INTEGER) AS rank,
+       marketing_source, CAST(c AS DOUBLE) AS commission FROM r WHERE rk <= 10"""
+
+ROLLING_7DAY_COMMISSION_SQL = f"""WITH {reports.REPORT_SQL}
+SELECT a.marketing_source, a.date, a.total_commission,
+       CAST(sum({_D.format('b.total_commission')}) AS DOUBLE) AS rolling_7d
+FROM g1 a JOIN g1 b ON a.marketing_source = b.marketing_source
+  AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY a.marketing_source, a.date, a.total_commission"""
+
+CUMULATIVE_SOURCE_COMMISSION_SQL = f"""WITH {reports.REPORT_SQL}
+SELECT a.marketing_source, a.date, CAST(sum({_D.format('b.total_commission')}) AS DOUBLE) AS cumulative
+FROM g1 a JOIN g1 b ON a.marketing_source = b.marketing_source AND b.date <= a.date
+GROUP BY a.marketing_source, a.date"""
+
+MONTH_OVER_MONTH_OPERATOR_SQL = f"""WITH {reports.REPORT_SQL},
+y AS ({reports.BY_YEAR_SELECT})
+SELECT a.operator, a.year, a.month, a.total_commission, b.total_commission AS previous,
+       CAST({_D.format('a.total_commission')} - {_D.format('b.total_commission')} AS DOUBLE) AS change
+FROM y a LEFT JOIN y b ON a.operator = b.operator
+  AND b.year * 12 + b.month = a.year * 12 + a.month - 1"""
+
+WEEKDAY_COMMISSION_PROFILE_SQL = f"""WITH {reports.REPORT_SQL}
+SELECT marketing_source, CAST(dayofweek(date) AS INTEGER) AS day_of_week, count(*) AS days,
+       CAST(avg({_D.format('total_commission')}) AS DOUBLE) AS avg_commission
+FROM g1 WHERE date BETWEEN DATE '2022-01-01' AND DATE '2027-12-31' GROUP BY 1, 2"""
+
+SOURCE_OPERATOR_DAILY_COMMISSION_SQL = f"""WITH {reports.REPORT_SQL}
+SELECT ec.marketing_source, o.operator, ec.event_date AS date, CAST(sum(ec.c) AS DOUBLE) AS commission,
+       count(*) AS events
+FROM ec LEFT JOIN (SELECT DISTINCT operator_id, operator FROM dim_operator) o
+  ON ec.operator_id = o.operator_id
+GROUP BY 1, 2, 3"""
+
+OPERATOR_COUNTRY_MONTHLY_SQL = f"""WITH {reports.REPORT_SQL}
+SELECT o.operator, c.country_code, CAST(year(ec.event_date) AS INTEGER) AS year,
+       CAST(month(ec.event_date) AS INTEGER) AS month, CAST(sum(ec.c) AS DOUBLE) AS commission,
+       count(*) AS events
+FROM ec JOIN (SELECT DISTINCT operator_id, operator FROM dim_operator) o
+  ON ec.operator_id = o.operator_id
+LEFT JOIN dim_country c ON ec.country_id = c.country_id
+WHERE ec.event_date IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+SCRAPED_MISSING_PREVIOUS_DAYS_SQL = f"""WITH {reports.REPORT_SQL},
+z AS (SELECT a.id, a.t, b.id IS NULL AS zeroed FROM sd_src a
+      LEFT JOIN sd_src b ON a.id = b.id AND b.d = a.d - 1)
+SELECT n.marketing_source, count(*) AS scraped_days, count(*) FILTER (WHERE zeroed) AS zeroed_days,
+       CAST(coalesce(sum(t) FILTER (WHERE zeroed), 0) AS DOUBLE) AS zeroed_total
+FROM z JOIN (SELECT DISTINCT marketing_source_id, marketing_source FROM dim_marketing_source) n
+  ON z.id = n.marketing_source_id
+GROUP BY n.marketing_source"""
+
+COMMISSION_OUTLIER_DAYS_SQL = f"""WITH {reports.REPORT_SQL},
+b AS (SELECT a.marketing_source, a.date, a.total_commission AS x, list(b.total_commission) AS vals
+      FROM g1 a JOIN g1 b ON a.marketing_source = b.marketing_source
+        AND b.date BETWEEN a.date - 28 AND a.date - 1
+      GROUP BY 1, 2, 3 HAVING count(*) >= 14),
+m AS (SELECT *, list_aggregate(vals, 'median') AS med FROM b),
+d AS (SELECT *, list_aggregate(list_transform(vals, lambda v: abs(v - med)), 'median') AS mad FROM m)
+SELECT marketing_source, date, x AS total_commission, med AS baseline_median, mad
+FROM d WHERE mad > 0 AND abs(x - med) > 5 * mad"""

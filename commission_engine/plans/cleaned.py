@@ -152,10 +152,35 @@ def sql_event_time(text: str, filename: str) -> str:
 
 
 def sql_current(table: str) -> str:
+    """Rows of the latest delivery of each file name."""
     return (f"(SELECT t.* FROM {table} t JOIN (SELECT filename AS f_, max(landed_at) AS l_ "
             f"FROM {table} GROUP BY filename) m ON t.filename = m.f_ AND t.landed_at = m.l_)")
 
 
+def sql_first(table: str) -> str:
+    """Rows of the earliest delivery of each file name."""
+    return (f"(SELECT t.* FROM {table} t JOIN (SELECT filename AS f_, min(landed_at) AS l_ "
+            f"FROM {table} GROUP BY filename) m ON t.filename = m.f_ AND t.landed_at = m.l_)")
+
+
+def sql_previous(table: str) -> str:
+    """Rows of the delivery before the latest (the only one if delivered once)."""
+    return (f"(SELECT t.* FROM {table} t JOIN (SELECT filename AS f_, "
+            f"coalesce(max(landed_at) FILTER (WHERE landed_at < (SELECT max(landed_at) FROM {table} x "
+            f"WHERE x.filename = y.filename)), max(landed_at)) AS l_ FROM {table} y GROUP BY filename) m "
+            f"ON t.filename = m.f_ AND t.landed_at = m.l_)")
+
+
+EVENT_TABLES = ["traffic_rows", "manual_rows", "scraper_rows", "click_rows"]
+
+
+def sql_with_deliveries(sql: str, tables: list[str], choose) -> str:
+    """The same statement reading ``tables`` through another delivery choice."""
+    for t in tables:
+        sql = sql.replace(sql_current(t), choose(t))
+    return sql
+
+
 ET = sql_event_time("date", "filename")
 
 CLEANED_SQL = f"""

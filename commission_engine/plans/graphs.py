@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commission_engine.operators.components import connected_components
-from commission_engine.plans.star import Silver
+from commission_engine.plans.star import STAR_SQL, Silver
 
 
 def operator_alias_groups(silver: Silver) -> DataFrame:
@@ -42,3 +42,36 @@ def brand_source_components(silver: Silver) -> DataFrame:
     return named.join(counts, "component").select("kind", "name", "component",
                                                   F.col("brands").cast("long"),
                                                   F.col("sources").cast("long"))
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the alias graphs (recursive reachability), used to check
+# the DataFrame plans on DuckDB.
+
+OPERATOR_ALIAS_GROUPS_SQL = f"""WITH RECURSIVE {STAR_SQL},
+nodes AS (SELECT variants AS node FROM clean_operator_mapping WHERE variants IS NOT NULL
+          UNION SELECT operator FROM clean_operator_mapping WHERE operator IS NOT NULL),
+edges AS (SELECT variants AS src, operator AS dst FROM clean_operator_mapping
+          WHERE variants IS NOT NULL AND operator IS NOT NULL
+          UNION SELECT operator, variants FROM clean_operator_mapping
+          WHERE variants IS NOT NULL AND operator IS NOT NULL),
+reach(node, other) AS (SELECT node, node FROM nodes
+                       UNION SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src)
+SELECT node AS name, min(other) AS group_name, count(*) AS group_size FROM reach GROUP BY node"""
+
+BRAND_SOURCE_COMPONENTS_SQL = f"""WITH RECURSIVE {STAR_SQL},
+nodes AS (SELECT 'brand:' || voluum_brand AS node FROM clean_brand_mapping
+          WHERE voluum_brand IS NOT NULL
+          UNION SELECT 'source:' || marketing_source FROM clean_brand_mapping
+          WHERE marketing_source IS NOT NULL),
+edges AS (SELECT 'brand:' || voluum_brand AS src, 'source:' || marketing_source AS dst
+          FROM clean_brand_mapping WHERE voluum_brand IS NOT NULL AND marketing_source IS NOT NULL
+          UNION SELECT 'source:' || marketing_source, 'brand:' || voluum_brand
+          FROM clean_brand_mapping WHERE voluum_brand IS NOT NULL AND marketing_source IS NOT NULL),
+reach(node, other) AS (SELECT node, node FROM nodes
+                       UNION SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT split_part(node, ':', 1) AS kind, substr(node, strpos(node, ':') + 1) AS name, component,
+       count(*) FILTER (WHERE starts_with(node, 'brand:')) OVER (PARTITION BY component) AS brands,
+       count(*) FILTER (WHERE starts_with(node, 'source:')) OVER (PARTITION BY component) AS sources
+FROM comp"""

@@ -19,7 +19,8 @@ from commission_engine.functions.money import as_double, money
 from commission_engine.operators.alias_join import alias_keys
 from commission_engine.operators.deliveries import current_rows
 from commission_engine.plans.quality import _union
-from commission_engine.plans.star import Silver
+from commission_engine.plans import cleaned
+from commission_engine.plans.star import STAR_SQL, Silver
 from commission_engine.sources.tables import FeedTables
 
 
@@ -279,3 +280,164 @@ def brand_hourly_clicks(silver: Silver) -> DataFrame:
         F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("rows"))
     return g.withColumn("hour", F.col("hour").cast("timestamp_ntz")).withColumn(
         "day", F.to_date("hour"))
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the monitoring queries, used to check the DataFrame plans
+# on DuckDB over views named after the tables (delivered column names).
+
+# Delivered column names of the feed tables, in table order.
+RAW_COLUMNS = {
+    "traffic_rows": ["filename", "landed_at", "date", "marketing_source", "operator", "country",
+                     "countryCode", "rawEarnings", "visits", "signups"],
+    "manual_rows": ["filename", "landed_at", "date", "marketing_source", "operator",
+                    "raw_earnings", "visits", "signups"],
+    "scraper_rows": ["filename", "landed_at", "date", "marketing_source", "operator", "country",
+                     "total_earnings", "visits"],
+    "click_rows": ["filename", "landed_at", "date", "voluum_brand", "clicks"],
+    "deal_terms": ["marketing_source", "deal", "comments", "filename", "landed_at"],
+    "brand_map": ["voluum_brand", "marketing_source", "filename", "landed_at"],
+    "operator_map": ["variants", "std_operator", "country", "filename", "landed_at"],
+}
+_NON_TEXT = {"landed_at", "rawEarnings", "raw_earnings", "visits", "signups", "total_earnings",
+             "clicks"}
+FEED_OF_TABLE = {"traffic_rows": "routy", "manual_rows": "manual", "scraper_rows": "scrapers",
+                 "click_rows": "voluum", "deal_terms": "deals", "brand_map": "voluum_mapper",
+                 "operator_map": "central_mapping"}
+EVENT_TABLES = ["traffic_rows", "manual_rows", "scraper_rows", "click_rows"]
+
+
+def _blank_sql(c: str) -> str:
+    if c in _NON_TEXT:
+        return "0"
+    return f"count(*) FILTER (WHERE regexp_full_match({c}, '\\s*'))"
+
+
+NULL_COUNTS_BY_FEED_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
+    f"CAST({_blank_sql(c)} AS BIGINT) AS blanks FROM {t}"
+    for t, cols in RAW_COLUMNS.items() for c in cols)
+
+CURRENT_DELIVERIES_SQL = "WITH d AS (" + " UNION ALL ".join(
+    f"SELECT '{FEED_OF_TABLE[t]}' AS feed, filename, landed_at, count(*) AS n FROM {t} "
+    f"GROUP BY filename, landed_at" for t in RAW_COLUMNS) + """)
+SELECT feed, filename, md5(feed || filename) AS source_id, count(*) AS deliveries,
+       max(landed_at) AS current_landed_at, arg_max(n, landed_at) AS current_rows,
+       sum(n) - arg_max(n, landed_at) AS superseded_rows
+FROM d GROUP BY feed, filename"""
+
+DUPLICATE_LINES_REPORT_SQL = "WITH l AS (" + " UNION ALL ".join(
+    f"SELECT '{FEED_OF_TABLE[t]}' AS feed, filename, landed_at, count(*) AS n FROM {t} "
+    f"GROUP BY {', '.join(RAW_COLUMNS[t])}" for t in EVENT_TABLES) + """)
+SELECT feed, filename, landed_at, sum(n) AS lines, count(*) AS distinct_lines,
+       sum(n) - count(*) AS repeated_lines
+FROM l GROUP BY feed, filename, landed_at HAVING sum(n) > count(*)"""
+
+_FILE_DATE = ("CASE WHEN regexp_matches(filename, '^\\d{4}-\\d{2}-\\d{2}') "
+              "THEN CAST(try_strptime(substr(filename, 1, 10), '%Y-%m-%d') AS DATE) END")
+
+DELIVERY_LATENESS_SQL = "WITH f AS (" + " UNION ALL ".join(
+    f"SELECT '{FEED_OF_TABLE[t]}' AS feed, filename, min(landed_at) AS first_landed_at, "
+    f"count(DISTINCT landed_at) AS deliveries FROM {t} GROUP BY filename" for t in EVENT_TABLES) + f""")
+SELECT feed, filename, file_date, first_landed_at,
+       date_diff('microsecond', CAST(file_date + 1 AS TIMESTAMP), first_landed_at) / 3600000000.0
+         AS lag_hours, deliveries
+FROM (SELECT *, {_FILE_DATE} AS file_date FROM f) WHERE file_date IS NOT NULL"""
+
+COUNTRY_CODE_MISMATCH_SQL = f"""
+SELECT country, countryCode AS country_code, count(*) AS rows
+FROM {cleaned.sql_current('traffic_rows')}
+WHERE country IS NOT NULL AND countryCode IS NOT NULL AND country <> countryCode
+GROUP BY country, countryCode"""
+
+_MONEY = "CAST(sum(CAST({c} AS DECIMAL(18,4))) AS DOUBLE)"
+
+DEAL_COVERAGE_GAPS_SQL = f"""WITH {STAR_SQL}
+SELECT marketing_source, count(*) AS rows, {_MONEY.format(c='raw_earnings')} AS raw_earnings
+FROM (SELECT * FROM clean_traffic UNION ALL SELECT * FROM clean_manual) t
+WHERE marketing_source IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM clean_deals d WHERE d.marketing_source = t.marketing_source)
+GROUP BY marketing_source"""
+
+BRAND_MAPPING_CONFLICTS_SQL = f"""WITH {STAR_SQL}
+SELECT voluum_brand, list_sort(list(DISTINCT marketing_source)) AS sources,
+       count(DISTINCT marketing_source) AS n_sources
+FROM clean_brand_mapping WHERE voluum_brand IS NOT NULL AND marketing_source IS NOT NULL
+GROUP BY voluum_brand HAVING count(DISTINCT marketing_source) >= 2"""
+
+OPERATOR_VARIANT_CONFLICTS_SQL = f"""WITH {STAR_SQL}
+SELECT variants, count(*) AS pairs,
+       list_sort(list(DISTINCT operator) FILTER (WHERE operator IS NOT NULL)) AS operators,
+       list_sort(list(DISTINCT country_code) FILTER (WHERE country_code IS NOT NULL)) AS countries
+FROM (SELECT DISTINCT variants, operator, country_code FROM clean_operator_mapping
+      WHERE variants IS NOT NULL)
+GROUP BY variants HAVING count(*) >= 2"""
+
+FEED_DAILY_VOLUME_SQL = f"""WITH {STAR_SQL}
+SELECT source, event_date, count(*) AS rows, sum(visits) AS visits, sum(signups) AS signups,
+       {_MONEY.format(c='raw_earnings')} AS raw_earnings,
+       {_MONEY.format(c='total_earnings')} AS total_earnings, sum(clicks) AS clicks
+FROM (SELECT source, event_date, visits, signups, raw_earnings, total_earnings, 0.0 AS clicks
+      FROM all_traffic
+      UNION ALL SELECT source, event_date, 0.0, 0.0, 0.0, 0.0, clicks FROM clean_clicks)
+WHERE event_date IS NOT NULL GROUP BY source, event_date"""
+
+LATE_EVENT_ROWS_SQL = f"""WITH {STAR_SQL}
+SELECT source, CAST(days_late AS INTEGER) AS days_late, count(*) AS rows
+FROM (SELECT source, {_FILE_DATE} - event_date AS days_late
+      FROM (SELECT source, filename, event_date FROM all_traffic
+            UNION ALL SELECT source, filename, event_date FROM clean_clicks)
+      WHERE event_date IS NOT NULL)
+WHERE days_late IS NOT NULL AND days_late <> 0 GROUP BY source, days_late"""
+
+SCRAPED_VS_TRACKED_RECONCILIATION_SQL = f"""WITH {STAR_SQL},
+t AS (SELECT marketing_source, event_date, sum(CAST(raw_earnings AS DECIMAL(18,4))) AS v
+      FROM (SELECT * FROM clean_traffic UNION ALL SELECT * FROM clean_manual)
+      WHERE marketing_source IS NOT NULL AND event_date IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT marketing_source, event_date, sum(CAST(total_earnings AS DECIMAL(18,4))) AS v
+      FROM clean_scraped WHERE marketing_source IS NOT NULL AND event_date IS NOT NULL
+      GROUP BY 1, 2)
+SELECT coalesce(t.marketing_source, s.marketing_source) AS marketing_source,
+       coalesce(t.event_date, s.event_date) AS event_date,
+       CAST(coalesce(t.v, 0) AS DOUBLE) AS tracked_raw, CAST(coalesce(s.v, 0) AS DOUBLE) AS scraped_total,
+       CAST(coalesce(s.v, 0) - coalesce(t.v, 0) AS DOUBLE) AS difference
+FROM t FULL JOIN s ON t.marketing_source = s.marketing_source AND t.event_date = s.event_date"""
+
+UNMAPPED_OPERATORS_SQL = f"""WITH {STAR_SQL}
+SELECT source, operator, count(*) AS rows, {_MONEY.format(c='raw_earnings')} AS raw_earnings
+FROM (SELECT * FROM clean_traffic UNION ALL SELECT * FROM clean_manual) t
+WHERE NOT EXISTS (SELECT 1 FROM clean_operator_mapping m
+                  WHERE m.variants = t.operator OR m.operator = t.operator)
+GROUP BY source, operator"""
+
+CLICK_MATCH_COVERAGE_SQL = f"""WITH {STAR_SQL}
+SELECT event_date, count(*) AS rows,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM clean_clicks c JOIN clean_brand_mapping b ON c.voluum_brand = b.voluum_brand
+         WHERE b.marketing_source = t.marketing_source AND c.event_time = t.event_time))
+         AS matched_rows
+FROM clean_traffic t GROUP BY event_date"""
+
+SOURCE_FIRST_SEEN_SQL = """
+SELECT marketing_source, min(landed_at) AS first_landed_at,
+       arg_min(feed, (landed_at, feed, filename)) AS first_feed,
+       arg_min(filename, (landed_at, feed, filename)) AS first_filename
+FROM (SELECT marketing_source, landed_at, 'routy' AS feed, filename FROM traffic_rows
+      UNION ALL SELECT marketing_source, landed_at, 'manual', filename FROM manual_rows
+      UNION ALL SELECT marketing_source, landed_at, 'scrapers', filename FROM scraper_rows)
+WHERE marketing_source IS NOT NULL GROUP BY marketing_source"""
+
+BRAND_DAILY_CLICKS_SQL = f"""WITH {STAR_SQL}
+SELECT voluum_brand, event_date, sum(clicks) AS clicks, count(*) AS rows,
+       CAST(count(DISTINCT hour(event_time)) AS INTEGER) AS active_hours
+FROM clean_clicks WHERE voluum_brand IS NOT NULL AND event_date IS NOT NULL
+GROUP BY voluum_brand, event_date"""
+
+SOURCE_CONVERSION_MONTHLY_SQL = f"""WITH {STAR_SQL}
+SELECT marketing_source, CAST(year(event_date) AS INTEGER) AS year,
+       CAST(month(event_date) AS INTEGER) AS month, sum(visits) AS visits,
+       sum(signups) AS signups,
+       CASE WHEN sum(visits) <> 0 THEN sum(signups) / sum(visits) END AS conversion
+FROM (SELECT * FROM clean_traffic UNION ALL SELECT * FROM clean_manual)
+WHERE marketing_source IS NOT NULL GROUP BY 1, 2, 3"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commission_engine.plans.star import Silver
+from commission_engine.plans.star import STAR_SQL, Silver
 
 # Columns each cleaned table declares not null.
 NOT_NULL_RULES = {
@@ -112,3 +112,43 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the rule checks, used to check the DataFrame plans on DuckDB.
+
+_NOT_NULL_PARTS = [
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls FROM {t}"
+    for t, cols in NOT_NULL_RULES.items() for c in cols]
+_UNIQUE_PARTS = [
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"count(*) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in UNIQUE_RULES]
+_ACCEPTED_PARTS = [
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN "
+    f"({', '.join(repr(v).lower() if isinstance(v, bool) else repr(v) for v in vals)})) AS BIGINT) "
+    f"AS failures FROM {t}"
+    for t, c, vals in ACCEPTED_VALUES_RULES]
+
+CLEANED_NOT_NULL_CHECK_SQL = f"WITH {STAR_SQL} " + " UNION ALL ".join(_NOT_NULL_PARTS)
+DUPLICATE_KEY_CHECK_SQL = f"WITH {STAR_SQL} " + " UNION ALL ".join(_UNIQUE_PARTS)
+ACCEPTED_VALUES_CHECK_SQL = f"WITH {STAR_SQL} " + " UNION ALL ".join(_ACCEPTED_PARTS)
+_UNIQUE_RULE_ROWS = " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{c}' AS column_name"
+                                        for t, c in UNIQUE_RULES)
+QUALITY_REPORT_SQL = f"""WITH {STAR_SQL},
+nn AS ({" UNION ALL ".join(_NOT_NULL_PARTS)}),
+dup AS ({" UNION ALL ".join(_UNIQUE_PARTS)}),
+acc AS ({" UNION ALL ".join(_ACCEPTED_PARTS)}),
+rules AS ({_UNIQUE_RULE_ROWS}),
+allr AS (
+  SELECT table_name, column_name, 'not_null' AS rule, nulls AS failures FROM nn
+  UNION ALL
+  SELECT r.table_name, r.column_name, 'unique' AS rule,
+         CAST((SELECT count(*) FROM dup d WHERE d.table_name = r.table_name
+               AND d.column_name = r.column_name) AS BIGINT) AS failures
+  FROM rules r
+  UNION ALL
+  SELECT table_name, column_name, 'accepted_values' AS rule, failures FROM acc)
+SELECT table_name, column_name, rule, failures, failures = 0 AS passed FROM allr"""

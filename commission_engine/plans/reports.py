@@ -328,7 +328,7 @@ SELECT operator, month, CAST(sum(CAST(total_commission AS DECIMAL(18,4))) AS DOU
 FROM (SELECT operator, month, total_commission FROM g2_once
       UNION ALL SELECT operator, month, total_commission FROM g4_true_once)
 GROUP BY operator, month"""
-TRACKED_OPERATOR_MONTHLY_BY_YEAR_SQL = f"""WITH {REPORT_SQL}
+BY_YEAR_SELECT = """
 SELECT o.operator, CAST(year(ec.event_date) AS INTEGER) AS year,
        CAST(month(ec.event_date) AS INTEGER) AS month,
        CAST(CASE WHEN sum(ec.c) < 0 THEN 0 ELSE sum(ec.c) END AS DOUBLE) AS total_commission
@@ -336,3 +336,4 @@ FROM ec JOIN (SELECT DISTINCT operator_id, operator FROM dim_operator) o
   ON ec.operator_id = o.operator_id
 JOIN dim_calendar cal ON ec.event_date = cal.calendar_date
 GROUP BY 1, 2, 3"""
+TRACKED_OPERATOR_MONTHLY_BY_YEAR_SQL = f"WITH {REPORT_SQL} {BY_YEAR_SELECT}"

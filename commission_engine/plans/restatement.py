@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from commission_engine.feeds import EVENT_FEEDS
 from commission_engine.functions.money import as_double
 from commission_engine.operators.deliveries import delivery_sizes, first_rows, previous_rows
-from commission_engine.plans import reports
+from commission_engine.plans import cleaned, reports
 from commission_engine.plans.quality import _union
 from commission_engine.plans.star import Silver
 from commission_engine.sources.tables import FeedTables
@@ -74,3 +74,44 @@ def restatement_report_impact(feeds: FeedTables) -> DataFrame:
     return _report_diff(reports.tracked_source_daily(original),
                         reports.tracked_source_daily(current),
                         "original_commission", "current_commission")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the restatement queries, used to check the DataFrame plans
+# on DuckDB.
+
+_EVENT_AMOUNTS = [("routy", "traffic_rows", "rawEarnings"), ("manual", "manual_rows", "raw_earnings"),
+                  ("scrapers", "scraper_rows", "total_earnings"), ("voluum", "click_rows", "clicks")]
+
+RESTATE_DELIVERY_SQL = "WITH d AS (" + " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, filename, landed_at, count(*) AS n, "
+    f"sum(coalesce(CAST({amount} AS DECIMAL(18,4)), 0)) AS a FROM {table} GROUP BY filename, landed_at"
+    for feed, table, amount in _EVENT_AMOUNTS) + """),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY feed, filename ORDER BY landed_at DESC) AS rk FROM d)
+SELECT feed, filename, count(*) AS deliveries, max(landed_at) AS current_landed_at,
+       max(n) FILTER (WHERE rk = 1) AS current_rows,
+       CAST(max(a) FILTER (WHERE rk = 1) AS DOUBLE) AS current_amount,
+       max(n) FILTER (WHERE rk = 2) AS previous_rows,
+       CAST(max(a) FILTER (WHERE rk = 2) AS DOUBLE) AS previous_amount
+FROM r GROUP BY feed, filename HAVING count(*) > 1"""
+
+
+def _diff_sql(before_sql: str, after_sql: str, before: str, after: str) -> str:
+    return f"""
+SELECT coalesce(n.marketing_source, o.marketing_source) AS marketing_source,
+       coalesce(n.date, o.date) AS date, o.total_commission AS {before},
+       n.total_commission AS {after}
+FROM ({before_sql}) o FULL JOIN ({after_sql}) n
+  ON o.marketing_source IS NOT DISTINCT FROM n.marketing_source AND o.date = n.date
+WHERE o.total_commission IS DISTINCT FROM n.total_commission"""
+
+
+REPRICE_HISTORY_SQL = _diff_sql(
+    cleaned.sql_with_deliveries(reports.TRACKED_SOURCE_DAILY_SQL, ["deal_terms"],
+                                cleaned.sql_previous),
+    reports.TRACKED_SOURCE_DAILY_SQL, "old_commission", "new_commission")
+
+RESTATEMENT_REPORT_IMPACT_SQL = _diff_sql(
+    cleaned.sql_with_deliveries(reports.TRACKED_SOURCE_DAILY_SQL, cleaned.EVENT_TABLES,
+                                cleaned.sql_first),
+    reports.TRACKED_SOURCE_DAILY_SQL, "original_commission", "current_commission")
