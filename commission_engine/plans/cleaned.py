@@ -136,7 +136,12 @@ def deal_comment_terms(deals: DataFrame) -> DataFrame:
 # tables), used to check the DataFrame plans. They run on DuckDB over views
 # named after the feed tables, with the delivered column names.
 
-def sql_event_time(text: str, filename: str) -> str:
+def sql_parse_time(text: str) -> str:
+    """SQL event time from text alone: first fitting layout, else NULL."""
+    return sql_event_time(text, None)
+
+
+def sql_event_time(text: str, filename: str | None) -> str:
     """SQL event time: first fitting layout, else the file-name date."""
     layouts = [
         (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
@@ -146,6 +151,8 @@ def sql_event_time(text: str, filename: str) -> str:
     ]
     cases = [f"CASE WHEN regexp_full_match({text}, '{rx}') THEN try_strptime({text}, '{fmt}') END"
              for rx, fmt in layouts]
+    if filename is None:
+        return "coalesce(" + ", ".join(cases) + ")"
     file_day = (f"CASE WHEN regexp_matches({filename}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}') "
                 f"THEN try_strptime(substr({filename}, 1, 10), '%Y-%m-%d') END")
     return "coalesce(" + ", ".join(cases + [file_day]) + ")"
@@ -264,3 +271,9 @@ def row_fingerprints(traffic: DataFrame) -> DataFrame:
     fp = row_fingerprint(*[F.col(c) for c in FINGERPRINT_COLUMNS])
     return (traffic.select("filename", "landed_at", fp.alias("event_id"))
             .groupBy("filename", "landed_at", "event_id").agg(F.count(F.lit(1)).alias("lines")))
+
+PARSE_EVENT_DATES_SQL = f"""
+SELECT date AS date_text, count(*) AS rows, {sql_parse_time('date')} AS parsed
+FROM (SELECT date FROM traffic_rows UNION ALL SELECT date FROM manual_rows
+      UNION ALL SELECT date FROM scraper_rows UNION ALL SELECT date FROM click_rows)
+GROUP BY date"""

@@ -245,15 +245,24 @@ def source_conversion_monthly(silver: Silver) -> DataFrame:
                     .alias("conversion"))
 
 
-def approx_distinct_operators_monthly(silver: Silver, rsd: float = 0.01) -> DataFrame:
-    """Rows and an estimate of distinct operators per source and month (HyperLogLog++)."""
+def approx_distinct_operators_monthly(silver: Silver) -> DataFrame:
+    """Rows and distinct operators per source and calendar month.
+
+    Counted exactly in two grouped steps: first one row per (source, month,
+    operator), partially aggregated before the shuffle, then a count per
+    (source, month). The intermediate grows with distinct operators, not
+    with rows. (A HyperLogLog++ sketch at 1% standard error still misses a
+    5% bound on groups of a handful of operators.)
+    """
     t = silver.traffic.where(F.col("marketing_source").isNotNull())
-    g = t.groupBy("marketing_source", F.year("event_date").alias("year"),
-                  F.month("event_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("operator", rsd).alias("distinct_operators"))
+    keys = ["marketing_source", "year", "month"]
+    per_op = (t.groupBy("marketing_source", F.year("event_date").alias("year"),
+                        F.month("event_date").alias("month"), "operator")
+              .agg(F.count(F.lit(1)).alias("n")))
+    g = per_op.groupBy(*keys).agg(F.sum("n").alias("rows"),
+                                  F.count("operator").alias("distinct_operators"))
     return g.select("marketing_source", F.col("year").cast("int"), F.col("month").cast("int"),
-                    "rows", F.col("distinct_operators").cast("double"))
+                    F.col("rows").cast("long"), F.col("distinct_operators").cast("double"))
 
 
 def approx_operator_heavy_hitters(silver: Silver, share: float = 0.01) -> DataFrame:
@@ -441,3 +450,9 @@ SELECT marketing_source, CAST(year(event_date) AS INTEGER) AS year,
        CASE WHEN sum(visits) <> 0 THEN sum(signups) / sum(visits) END AS conversion
 FROM (SELECT * FROM clean_traffic UNION ALL SELECT * FROM clean_manual)
 WHERE marketing_source IS NOT NULL GROUP BY 1, 2, 3"""
+
+APPROX_DISTINCT_OPERATORS_MONTHLY_SQL = f"""WITH {STAR_SQL}
+SELECT marketing_source, CAST(year(event_date) AS INTEGER) AS year,
+       CAST(month(event_date) AS INTEGER) AS month, count(*) AS rows,
+       CAST(count(DISTINCT operator) AS DOUBLE) AS distinct_operators
+FROM clean_traffic WHERE marketing_source IS NOT NULL GROUP BY 1, 2, 3"""
