@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from commission_engine.feeds import EVENT_FEEDS
-from commission_engine.sources.landing import ingest_status, loaded_lines
+from commission_engine.feeds import EVENT_FEEDS, FEEDS_BY_NAME
+from commission_engine.sources.landing import ingest_status, landing_rows, loaded_lines
 from commission_engine.streaming.batches import file_stream, read_batches, write_batch
 
 LANDING_SCHEMA = T.StructType([
@@ -61,3 +62,34 @@ def ingest_results(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Status rows of every processed file."""
     return read_batches(spark, os.path.join(warehouse_dir, "landing_status"),
                         STATUS_SCHEMA).drop("batch_id")
+
+
+def start_csv_landing_ingest(spark: SparkSession, landing_root: str, feed: str, warehouse_dir: str,
+                             checkpoint_dir: str, run_ts: str, archive_dir: str | None = None,
+                             available_now: bool = True) -> StreamingQuery:
+    """Ingest CSV files of one feed as they arrive in ``<landing_root>/<feed>/``.
+
+    Each file is read whole so its own header binds its columns; processed
+    files are moved to ``archive_dir`` when given.
+    """
+    status_dir = os.path.join(warehouse_dir, "landing_status")
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    files = reader.load(os.path.join(landing_root, feed)).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("mtime"))
+    rows = landing_rows(files, F.lit(feed))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(ingest_status(batch), status_dir, batch_id)
+            write_batch(loaded_lines(batch, feed, run_ts),
+                        os.path.join(warehouse_dir, "bronze", FEEDS_BY_NAME[feed].table), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
