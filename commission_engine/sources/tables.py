@@ -35,19 +35,6 @@ def read_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     # Bind by name; payload columns a file lacks are NULL.
     df = df.select(*[c if c in df.columns else _null_of(field)
                      for c, field in ((f.name, f) for f in feed.table_schema().fields)])
-    return spread_input(df) if feed.kind == "event" else df
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread an event table that arrives in fewer splits than the cluster has cores.
-
-    Parsing and cleaning are CPU-heavy per row; a table stored as a few large
-    row groups would otherwise be cleaned by a few tasks. Large inputs already
-    split into many tasks and are left as they are (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
     return df
 
 
