@@ -456,3 +456,9 @@ SELECT marketing_source, CAST(year(event_date) AS INTEGER) AS year,
        CAST(month(event_date) AS INTEGER) AS month, count(*) AS rows,
        CAST(count(DISTINCT operator) AS DOUBLE) AS distinct_operators
 FROM clean_traffic WHERE marketing_source IS NOT NULL GROUP BY 1, 2, 3"""
+
+BRAND_HOURLY_CLICKS_SQL = f"""WITH {STAR_SQL}
+SELECT voluum_brand, date_trunc('hour', event_time) AS hour, sum(clicks) AS clicks, count(*) AS rows,
+       CAST(date_trunc('hour', event_time) AS DATE) AS day
+FROM clean_clicks WHERE voluum_brand IS NOT NULL AND event_time IS NOT NULL
+GROUP BY 1, 2"""

@@ -138,9 +138,8 @@ def scraped_daily_detail(silver: Silver, key: str) -> DataFrame:
     Days are report-calendar days between the first and last event date of
     the whole fact; the previous day counts only inside that range.
     """
-    span = silver.fact_date_range()
-    first_day = span.select("first_day").scalar()
-    last_day = span.select("last_day").scalar()
+    span = silver.fact_date_span()
+    first_day, last_day = span.getField("first_day"), span.getField("last_day")
     names = ["marketing_source"] if key == "marketing_source_id" else []
     daily = (silver.fact
              .where((F.col("source") == SCRAPED_SOURCE) & F.col(key).isNotNull()
@@ -337,3 +336,18 @@ FROM ec JOIN (SELECT DISTINCT operator_id, operator FROM dim_operator) o
 JOIN dim_calendar cal ON ec.event_date = cal.calendar_date
 GROUP BY 1, 2, 3"""
 TRACKED_OPERATOR_MONTHLY_BY_YEAR_SQL = f"WITH {REPORT_SQL} {BY_YEAR_SELECT}"
+
+
+# Published order of each report (ascending); combined reports are unordered.
+REPORT_ORDER = {
+    "tracked_source_daily": ["marketing_source", "date"],
+    "scraped_source_daily": ["marketing_source", "date"],
+    "tracked_operator_monthly": ["operator", "month"],
+    "scraped_operator_monthly": ["month", "operator"],
+}
+
+
+def order_report(df: DataFrame, name: str) -> DataFrame:
+    """Sort a report for publishing (a range-partitioned sort, not one task)."""
+    keys = REPORT_ORDER.get(name)
+    return df.orderBy(*keys) if keys else df

@@ -256,6 +256,11 @@ class Silver:
         return self.all_traffic.agg(F.min("event_date").alias("first_day"),
                                     F.max("event_date").alias("last_day"))
 
+    def fact_date_span(self):
+        """The fact's first and last event date as one scalar subquery (a struct)."""
+        span = self.fact_date_range()
+        return span.select(F.struct("first_day", "last_day")).scalar()
+
 
 # ---------------------------------------------------------------------------
 # SQL statements of the star schema, written the plain way (OR joins, a

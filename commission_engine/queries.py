@@ -242,6 +242,11 @@ def brand_daily_clicks(spark, root):
     return monitoring.brand_daily_clicks(silver_of(spark, root))
 
 
+def brand_hourly_clicks(spark, root):
+    """Clicks per tracking brand and clock hour from the current click deliveries."""
+    return monitoring.brand_hourly_clicks(silver_of(spark, root))
+
+
 def source_conversion_monthly(spark, root):
     return monitoring.source_conversion_monthly(silver_of(spark, root))
 

@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 from commission_engine.feeds import (CENTRAL_MAPPING, DEALS, MANUAL, ROUTY, SCRAPERS, VOLUUM,
                                      VOLUUM_MAPPER, Feed)
 from commission_engine.functions.naming import snake_case_columns
+from commission_engine.functions.standardise import widen_integers
 
 
 def read_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """Scan one feed table under ``root``; columns in snake case.
+    """Scan one feed table under ``root``; columns in snake case, integers as doubles.
+
+    The event time stays text here: cleaning reads it with a file-name fallback.
 
     A missing optional feed gives a typed empty frame; a missing required feed
     is an error.
     """
     path = os.path.join(root, f"{feed.table}.parquet")
     try:
-        df = snake_case_columns(spark.read.parquet(path))
+        df = widen_integers(snake_case_columns(spark.read.parquet(path)))
     except AnalysisException:
         if feed.optional:
             return spark.createDataFrame([], feed.table_schema())
