@@ -20,19 +20,19 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(WRITE_MODES[mode]).parquet(path)
 
 
-def replace_by_key(df: DataFrame, path: str, key: str = "source_id", spread: int = 8) -> None:
+def replace_by_key(df: DataFrame, path: str, key: str = "source_id") -> None:
     """Delete the target rows of every key present in ``df``, then insert ``df``.
 
     The key names a group of rows (a delivered file), not a row. Rows with a
-    NULL key are refused: a NULL partition would replace all other NULL rows.
-    Rows are shuffled by key and a row hash into at most ``spread`` writers
-    per key, so each partition gets few files and one very large delivery is
-    still written by several tasks.
+    NULL key fail the write: a NULL partition would replace all other NULL
+    rows. Rows are rebalanced by key before writing: adaptive execution
+    splits a very large delivery over several writers and packs small ones
+    together, so partitions get few files and no task holds a hot delivery.
     """
-    if df.where(F.col(key).isNull()).limit(1).count():
-        raise ValueError(f"rows with NULL {key} cannot replace a delivery")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    (df.repartition(F.col(key), salt).write.mode("overwrite")
+    # Checked while writing (the job fails), not by a separate pass over the data.
+    guarded = df.withColumn(key, F.when(F.col(key).isNull(), F.raise_error(
+        F.lit(f"rows with NULL {key} cannot replace a delivery"))).otherwise(F.col(key)))
+    (guarded.hint("rebalance", key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 

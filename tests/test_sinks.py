@@ -22,8 +22,10 @@ def test_replace_by_key_touches_only_its_delivery(spark):
     assert got == [("a", 9), ("b", 3)]
     sinks.replace_by_key(_rows(spark, []), path)
     assert spark.read.parquet(path).count() == 2
-    with pytest.raises(ValueError):
+    with pytest.raises(Exception, match="NULL source_id"):
         sinks.replace_by_key(_rows(spark, [(None, 1)]), path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("source_id", "v").collect()) == [
+        ("a", 9), ("b", 3)]
 
 
 def test_insert_new_keys_only_appends(spark):
