@@ -11,6 +11,8 @@ the session time zone.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +65,13 @@ def event_time_with_fallback(text: Column, filename: Column) -> Column:
     """Parsed event time, else midnight of the date the file name starts with."""
     midnight = F.to_timestamp_ntz(file_date(filename))
     return F.coalesce(parse_event_time(text), midnight)
+
+
+@cache
+def event_time_of_lines() -> Column:
+    """``event_time_with_fallback`` over the ``date`` and ``filename`` columns.
+
+    Built once per process: the expression is large and refers to columns by
+    name only, so every feed's plan can share it.
+    """
+    return event_time_with_fallback(F.col("date"), F.col("filename"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commission_engine.feeds import MANUAL, ROUTY, SCRAPERS, VOLUUM
-from commission_engine.functions.dates import event_time_with_fallback, parse_event_time
+from commission_engine.functions.dates import event_time_of_lines, parse_event_time
 from commission_engine.functions.deals import deal_add_amount, deal_click_rate, deal_has_clicks
 from commission_engine.functions.keys import delivery_id, row_fingerprint
 from commission_engine.operators.alias_join import match_alias
@@ -32,7 +32,7 @@ def _zero_null(c: str):
 
 
 def _event_time(df: DataFrame) -> DataFrame:
-    return (df.withColumn("event_time", event_time_with_fallback(F.col("date"), F.col("filename")))
+    return (df.withColumn("event_time", event_time_of_lines())
             .withColumn("event_date", F.to_date("event_time")))
 
 

@@ -239,10 +239,20 @@ class Silver:
         spark = self.feeds.traffic.sparkSession
         return dim_calendar(spark, self.calendar_start, self.calendar_end)
 
+    @cached_property
+    def operator_names(self) -> DataFrame:
+        """(operator_id, operator, variants) of the operator dimension's rows.
+
+        Read from the mapping alone: the dimension's country id plays no part
+        in matching a traffic name to an operator id.
+        """
+        return self.operator_mapping.select(
+            surrogate_key(F.col("operator")).alias("operator_id"), "operator", "variants")
+
     @cached_property
     def fact(self) -> DataFrame:
         """Traffic fact without row numbers (what every report reads)."""
-        return map_fact(self.enriched, self.operators)
+        return map_fact(self.enriched, self.operator_names)
 
     def numbered_fact(self) -> DataFrame:
         return number_fact(self.fact)

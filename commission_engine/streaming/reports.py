@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from commission_engine.feeds import FEEDS_BY_NAME, Feed
-from commission_engine.functions.dates import event_time_with_fallback
+from commission_engine.functions.dates import event_time_of_lines
 from commission_engine.plans.star import Silver
 from commission_engine.sources.tables import FeedTables
 from commission_engine.streaming.batches import file_stream, read_batches, write_batch
@@ -40,8 +40,7 @@ INDEX_SCHEMA = T.StructType([
 
 
 def _event_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_day", F.to_date(event_time_with_fallback(F.col("date"),
-                                                                      F.col("filename"))))
+    return df.withColumn("event_day", F.to_date(event_time_of_lines()))
 
 
 @dataclass
