@@ -12,9 +12,17 @@ from pyspark.sql import types as T
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of the table at ``root`` (replacing it)."""
-    df.write.mode("overwrite").parquet(os.path.join(root, f"{BATCH_COL}={batch_id}"))
+def write_batch(df: DataFrame, root: str, batch_id: int,
+                partition_by: str | None = None) -> None:
+    """Write ``df`` as batch ``batch_id`` of the table at ``root`` (replacing it).
+
+    ``partition_by`` adds a second partition level inside the batch folder so
+    that readers filtering on it (e.g. by event day) skip other partitions.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(os.path.join(root, f"{BATCH_COL}={batch_id}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
@@ -24,7 +32,8 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     ``schema`` is the table's schema without the batch column. A table with no
     batch yet is empty.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+    full = T.StructType([f for f in schema.fields if f.name != BATCH_COL]
+                        + [T.StructField(BATCH_COL, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(root)
     except AnalysisException:

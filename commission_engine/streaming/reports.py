@@ -4,7 +4,8 @@ Corrections may arrive at any age (a redelivered file replaces its earlier
 rows, late events and late clicks change old days), so no watermark is used
 and no row is dropped for lateness. Instead each micro-batch
 
-1. appends its lines to per-feed bronze tables, tagged with their event day;
+1. appends its lines to per-feed bronze tables, partitioned by event day
+   inside the batch's folder so later recomputes read only affected days;
 2. records its deliveries (feed, file, arrival, event day) in a small index;
 3. finds the affected days: the event days of its lines plus those of earlier
    deliveries of the same files;
@@ -75,7 +76,7 @@ class DailyReportStream:
             for feed in self.feeds:
                 rows = batch.where(F.col("feed") == feed.name).select(
                     "filename", "landed_at", *feed.columns, "event_day")
-                write_batch(rows, self._bronze(feed), batch_id)
+                write_batch(rows, self._bronze(feed), batch_id, partition_by="event_day")
             delivered = batch.select("feed", "filename", "landed_at", "event_day").distinct()
             write_batch(delivered, self._index(), batch_id)
         finally:
