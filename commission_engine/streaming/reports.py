@@ -85,6 +85,12 @@ class DailyReportStream:
         touched = index.where(F.col("batch_id") == batch_id).select("feed", "filename").distinct()
         days = (index.join(touched, ["feed", "filename"], "left_semi")
                 .where(F.col("event_day").isNotNull()).select("event_day").distinct())
+        # Affected days are calendar days touched by one batch (a bounded list):
+        # as literals they prune bronze to those day partitions.
+        day_list = [r.event_day for r in days.collect()]
+        if not day_list:
+            return
+        in_days = F.col("event_day").isin(day_list)
         frames = {}
         for feed in self.feeds:
             latest = (index.where(F.col("feed") == feed.name).groupBy("filename")
@@ -92,7 +98,7 @@ class DailyReportStream:
             schema = T.StructType(list(feed.table_schema().fields)
                                   + [T.StructField("event_day", T.DateType())])
             rows = (read_batches(spark, self._bronze(feed), schema, upto=batch_id)
-                    .join(days, "event_day", "left_semi")
+                    .where(in_days)
                     .join(latest, ["filename", "landed_at"], "left_semi"))
             frames[feed.name] = rows.select(*feed.table_schema().fieldNames())
         silver = Silver(self._tables(spark, frames), event_rows=lambda df: df)
