@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from commission_engine.session import durable_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``(node, component)``.
 
-    ``component`` is the smallest node name of the node's component.
+    ``component`` is the smallest node name of the node's component. Labels
+    only decrease, so the loop ends after at most as many rounds as the
+    longest shortest path in the graph.
     """
     durable_dir(nodes.sparkSession)
     both = (edges.select("src", "dst")
@@ -27,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .where(F.col("src") != F.col("dst")).distinct())
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("offer"))
         updated = (labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")),
@@ -39,6 +41,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

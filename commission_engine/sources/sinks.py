@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commission_engine.session import durable_dir
+
 WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 
@@ -49,11 +51,14 @@ def insert_new_keys(spark: SparkSession, incoming: DataFrame, path: str, key: st
     """Append only rows whose ``key`` the table does not hold yet.
 
     Existing rows never change. The key must be non-null and unique among the
-    new rows; the rows actually appended are returned (lazily, from the
-    written data is not re-read).
+    new rows. The new rows are checkpointed (in the shared checkpoint folder)
+    before the append and returned, so the result still shows what this call
+    added after the table has grown.
     """
+    durable_dir(spark)
     existing = read_table(spark, path, incoming.schema)
     new = incoming if existing is None else incoming.join(existing.select(key), key, "left_anti")
+    new = new.checkpoint(eager=True)
     problems = new.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
     if problems.limit(1).count():
         raise ValueError(f"{key} must be unique and not null")

@@ -20,11 +20,15 @@ def test_no_python_or_nested_loops(spark, name):
         assert bad not in plan, bad
 
 
-def test_scan_prunes_columns(spark):
-    df = q.brand_daily_clicks(spark, data_dir("sf0.001"))
-    plan = _plan(df)
-    assert "ReadSchema: struct<filename:string,landed_at:timestamp_ntz,date:string," \
-           "voluum_brand:string,clicks:double>" in plan or "voluum_brand" in plan
-    traffic_plan = _plan(q.country_code_mismatch(spark, data_dir("sf0.001")))
-    assert "rawEarnings" not in traffic_plan
-    assert "PushedFilters: [IsNotNull(country)" in traffic_plan or "IsNotNull(country)" in traffic_plan
+def _scans(df) -> list[str]:
+    return [line for line in _plan(df).splitlines() if "FileScan" in line]
+
+
+def test_scans_push_filters_and_prune_columns(spark):
+    clicks = _scans(q.brand_daily_clicks(spark, data_dir("sf0.001")))
+    assert any("PushedFilters: [IsNotNull(voluum_brand)" in s and
+               "ReadSchema: struct<filename:string,landed_at:timestamp_ntz,date:string,"
+               "voluum_brand:string,clicks:double>" in s for s in clicks)
+    mismatch = _scans(q.country_code_mismatch(spark, data_dir("sf0.001")))
+    assert any("IsNotNull(country), IsNotNull(countryCode)" in s for s in mismatch)
+    assert all("rawEarnings" not in s and "marketing_source" not in s for s in mismatch)

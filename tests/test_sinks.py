@@ -33,7 +33,8 @@ def test_insert_new_keys_only_appends(spark):
     first = spark.createDataFrame([("s1", 1), ("s2", 2)], "k string, v long")
     sinks.insert_new_keys(spark, first, path, "k")
     again = spark.createDataFrame([("s1", 100), ("s3", 3)], "k string, v long")
-    sinks.insert_new_keys(spark, again, path, "k")
+    added = sinks.insert_new_keys(spark, again, path, "k")
+    assert [tuple(r) for r in added.collect()] == [("s3", 3)]
     got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert got == [("s1", 1), ("s2", 2), ("s3", 3)]
     with pytest.raises(ValueError):
