@@ -8,7 +8,7 @@ names are normalised to snake case on read, as the loader binds them.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,38 +45,59 @@ def _null_of(field):
     return F.lit(None).cast(field.dataType).alias(field.name)
 
 
-@dataclass
+# Attribute names of the seven tables and the feed each holds.
+TABLE_FIELDS = {"traffic": ROUTY, "manual": MANUAL, "scrapers": SCRAPERS, "clicks": VOLUUM,
+                "deals": DEALS, "brand_map": VOLUUM_MAPPER, "operator_map": CENTRAL_MAPPING}
+FIELD_OF_FEED = {feed.name: field for field, feed in TABLE_FIELDS.items()}
+
+
 class FeedTables:
-    """The seven delivered-lines tables of one warehouse."""
-
-    traffic: DataFrame
-    manual: DataFrame
-    scrapers: DataFrame
-    clicks: DataFrame
-    deals: DataFrame
-    brand_map: DataFrame
-    operator_map: DataFrame
-
-    def by_feed(self) -> dict[str, DataFrame]:
-        return {ROUTY.name: self.traffic, MANUAL.name: self.manual,
-                SCRAPERS.name: self.scrapers, VOLUUM.name: self.clicks,
-                DEALS.name: self.deals, VOLUUM_MAPPER.name: self.brand_map,
-                CENTRAL_MAPPING.name: self.operator_map}
+    """The seven delivered-lines tables of one warehouse.
+
+    Tables are given as DataFrames or read on first use through ``loader``, so
+    a query scans (and infers the schema of) only the tables it needs.
+    """
+
+    def __init__(self, loader: Callable[[Feed], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(TABLE_FIELDS)
+        if unknown:
+            raise TypeError(f"unknown feed tables: {sorted(unknown)}")
+        self._frames = dict(frames)
+        self._loader = loader
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_FIELDS:
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            loader = self.__dict__["_loader"]
+            if loader is None:
+                raise AttributeError(f"no {name} table given")
+            frames[name] = loader(TABLE_FIELDS[name])
+        return frames[name]
+
+    def by_feed(self) -> Mapping[str, DataFrame]:
+        """The tables keyed by feed name (read on first use)."""
+        return _ByFeed(self)
 
     def replace(self, **frames: DataFrame) -> "FeedTables":
-        values = {k: getattr(self, k) for k in self.__dataclass_fields__}
-        values.update(frames)
-        return FeedTables(**values)
+        return FeedTables(self._loader, **{**self._frames, **frames})
+
+
+class _ByFeed(Mapping):
+    def __init__(self, tables: FeedTables):
+        self._tables = tables
+
+    def __getitem__(self, feed: str) -> DataFrame:
+        return getattr(self._tables, FIELD_OF_FEED[feed])
+
+    def __iter__(self):
+        return iter(FIELD_OF_FEED)
+
+    def __len__(self) -> int:
+        return len(FIELD_OF_FEED)
 
 
 def load_feeds(spark: SparkSession, root: str) -> FeedTables:
-    """All seven feed tables under ``root`` (``<table>.parquet`` each)."""
-    return FeedTables(
-        traffic=read_feed(spark, root, ROUTY),
-        manual=read_feed(spark, root, MANUAL),
-        scrapers=read_feed(spark, root, SCRAPERS),
-        clicks=read_feed(spark, root, VOLUUM),
-        deals=read_feed(spark, root, DEALS),
-        brand_map=read_feed(spark, root, VOLUUM_MAPPER),
-        operator_map=read_feed(spark, root, CENTRAL_MAPPING),
-    )
+    """All seven feed tables under ``root`` (``<table>.parquet`` each), read on first use."""
+    return FeedTables(loader=lambda feed: read_feed(spark, root, feed))
