@@ -462,3 +462,11 @@ SELECT voluum_brand, date_trunc('hour', event_time) AS hour, sum(clicks) AS clic
        CAST(date_trunc('hour', event_time) AS DATE) AS day
 FROM clean_clicks WHERE voluum_brand IS NOT NULL AND event_time IS NOT NULL
 GROUP BY 1, 2"""
+
+APPROX_OPERATOR_HEAVY_HITTERS_SQL = f"""WITH {STAR_SQL},
+per_op AS (SELECT year(event_date) AS y, month(event_date) AS m, operator, sum(visits) AS visits
+           FROM clean_traffic WHERE event_date IS NOT NULL GROUP BY 1, 2, 3),
+tot AS (SELECT y, m, sum(visits) AS n FROM per_op GROUP BY 1, 2)
+SELECT CAST(p.y AS INTEGER) AS year, CAST(p.m AS INTEGER) AS month, p.operator, p.visits
+FROM per_op p JOIN tot t ON p.y = t.y AND p.m = t.m
+WHERE t.n > 0 AND p.visits >= t.n * 0.01"""
