@@ -93,6 +93,23 @@ def tracked_source_daily(silver: Silver) -> DataFrame:
                         as_double(floor_at_zero(F.col("total"))).alias("total_commission"))
 
 
+def tracked_source_daily_by_country(silver: Silver) -> DataFrame:
+    """Tracked commission per marketing source, country code and day, floored at zero.
+
+    The flagship report split for regional invoicing. The fact is summed per
+    (source, country id, day) and priced before the country dimension names
+    the codes, so the join sees aggregated rows only. Rows without a country
+    stay in a NULL country. The floor applies per country, so the rows of a
+    source and day need not add up to the flagship's floored total.
+    """
+    keys = ["country_id", "event_date"]
+    priced = price_totals(tracked_totals(silver.fact, keys), silver.deal_lookup)
+    daily = priced.groupBy("marketing_source", *keys).agg(F.sum("commission").alias("total"))
+    named = daily.join(silver.countries, "country_id", "left")
+    return named.select("marketing_source", "country_code", F.col("event_date").alias("date"),
+                        as_double(floor_at_zero(F.col("total"))).alias("total_commission"))
+
+
 def _operator_names(silver: Silver, once: bool) -> DataFrame:
     ops = silver.operator_rows
     return ops.distinct() if once else ops
@@ -303,6 +320,11 @@ g4_true_once AS (
 EVENT_COMMISSION_SQL = f"""WITH {REPORT_SQL}
 SELECT traffic_event_id, marketing_source, deal_type, CAST(c AS DOUBLE) AS commission FROM ec"""
 TRACKED_SOURCE_DAILY_SQL = f"WITH {REPORT_SQL} SELECT * FROM g1"
+TRACKED_SOURCE_DAILY_BY_COUNTRY_SQL = f"""WITH {REPORT_SQL}
+SELECT ec.marketing_source, c.country_code, ec.event_date AS date,
+       CAST(CASE WHEN sum(ec.c) < 0 THEN 0 ELSE sum(ec.c) END AS DOUBLE) AS total_commission
+FROM ec LEFT JOIN dim_country c ON ec.country_id = c.country_id
+GROUP BY ec.marketing_source, c.country_code, ec.event_date"""
 TRACKED_OPERATOR_MONTHLY_SQL = f"WITH {REPORT_SQL} SELECT * FROM g2"
 SCRAPED_SOURCE_DAILY_SQL = f"WITH {REPORT_SQL} SELECT * FROM g3"
 SCRAPED_OPERATOR_MONTHLY_SQL = f"WITH {REPORT_SQL} SELECT * FROM g4"

@@ -130,6 +130,10 @@ def tracked_source_daily(spark, root):
     return reports.tracked_source_daily(silver_of(spark, root))
 
 
+def tracked_source_daily_by_country(spark, root):
+    return reports.tracked_source_daily_by_country(silver_of(spark, root))
+
+
 def tracked_operator_monthly(spark, root):
     return reports.tracked_operator_monthly(silver_of(spark, root))
 
