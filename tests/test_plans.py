@@ -6,7 +6,8 @@ from commission_engine import queries as q
 from compare import data_dir
 
 QUERIES = ["tracked_source_daily", "tracked_source_daily_by_country", "tracked_operator_monthly",
-           "scraped_source_daily", "combined_operator_monthly", "enrich_traffic", "clean_manual", "unmapped_operators"]
+           "scraped_source_daily", "combined_operator_monthly", "enrich_traffic", "clean_manual",
+           "unmapped_operators"]
 
 
 def _plan(df) -> str:
