@@ -20,6 +20,7 @@ from compare import assert_same_rows
 SOURCES = ["s1", "s2", "s3", None]
 OPERATORS = ["op_a", "Op A", "op_b", "unknown", None]
 BRANDS = ["b1", "b2", None]
+COUNTRY_CODES = ["GB", "DE", None]
 COMMENTS = ["raw", "raw + 5", "raw + 2 + clicks*3", "raw+clicks*2+7", "raw - 10", None]
 DAYS = [dt.date(2024, 1, 30) + dt.timedelta(days=i) for i in range(4)]
 LANDED = [dt.datetime(2024, 2, 5, 1), dt.datetime(2024, 2, 9, 1)]
@@ -53,8 +54,9 @@ def _build(root, traffic, manual, scraped, clicks, deals):
                                   ("marketing_source", s), ("operator", s), ("country", s),
                                   ("countryCode", s), ("rawEarnings", d), ("visits", d),
                                   ("signups", d)],
-           [(f"{day:%Y-%m-%d}_x.csv", landed, _date_text(day, h, form), src, op, None, "GB", m,
-             1.0, 0.0) for day, h, form, src, op, m, landed in traffic])
+           [(f"{day:%Y-%m-%d}_x.csv", landed, _date_text(day, h, form), src, op, None,
+             COUNTRY_CODES[h % len(COUNTRY_CODES)], m, 1.0, 0.0)
+            for day, h, form, src, op, m, landed in traffic])
     _write(root, "manual_rows", [("filename", s), ("landed_at", ts), ("date", s),
                                  ("marketing_source", s), ("operator", s), ("raw_earnings", d),
                                  ("visits", d), ("signups", d)],
@@ -96,6 +98,8 @@ def test_reports_match_sql_on_random_feeds(spark, traffic, manual, scraped, clic
     root = tempfile.mkdtemp(prefix="run-")
     _build(root, traffic, manual, scraped, clicks, deals)
     assert_same_rows(q.tracked_source_daily(spark, root), reports.TRACKED_SOURCE_DAILY_SQL, root)
+    assert_same_rows(q.tracked_source_daily_by_country(spark, root),
+                     reports.TRACKED_SOURCE_DAILY_BY_COUNTRY_SQL, root)
     assert_same_rows(q.tracked_operator_monthly(spark, root),
                      reports.TRACKED_OPERATOR_MONTHLY_SQL, root)
     assert_same_rows(q.combined_source_daily(spark, root), reports.COMBINED_SOURCE_DAILY_SQL, root)
