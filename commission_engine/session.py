@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
@@ -38,13 +40,17 @@ def durable_dir(spark: SparkSession) -> str:
 
     Reads the context's checkpoint directory (set from ``spark.checkpoint.dir``).
     Jobs that cut lineage need it; it must be on storage every executor and
-    the driver can reach, so there is no local fallback here.
+    the driver can reach. Only a local master, where all of them are one
+    process, gets a fresh temporary folder if none is set.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+            path = tempfile.mkdtemp(prefix="run-")
         if path:
             spark.sparkContext.setCheckpointDir(path)
+            path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir to a shared folder")
