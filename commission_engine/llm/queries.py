@@ -6,10 +6,12 @@ returns the operator's whole result.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from commission_engine.llm import decontamination, quality_rules, simhash
+from commission_engine.llm import decontamination, mixing, quality_rules, simhash, token_store
 from commission_engine.session import durable_dir
 
 
@@ -35,3 +37,19 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, with the edits between them."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The order in which documents are trained on once their sources are mixed."""
+    durable_dir(spark)
+    docs = _table(spark, folder, "documents")
+    sized = docs.select("doc_id", "source", mixing.word_count().alias("tokens")).checkpoint(eager=True)
+    return mixing.deal(sized, mixing.plan_passes(sized, max_repeats=2.0))
+
+
+def token_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in a newly written token store."""
+    store = f"{durable_dir(spark)}/token-store-{uuid.uuid4().hex}"
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_store(_table(spark, folder, "documents"), store, vocabulary, end_id=2)
+    return token_store.read_documents(spark, store)
