@@ -11,7 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commission_engine.llm import decontamination, mixing, quality_rules, simhash, token_store
+from commission_engine.llm import (chat, decontamination, language, licenses, mixing, quality_rules, simhash,
+                                    token_store, weak_labels)
 from commission_engine.session import durable_dir
 
 
@@ -53,3 +54,27 @@ def token_documents(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_store.write_store(_table(spark, folder, "documents"), store, vocabulary, end_id=2)
     return token_store.read_documents(spark, store)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, with how much of it is there."""
+    return licenses.find_notices(_table(spark, folder, "documents"))
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rendered conversations, without those that another one continues."""
+    return chat.render_chats(_table(spark, folder, "conversations"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", language.held_out())
+    samples = language.sample_texts(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), samples).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a scorer that learns from overlapping heuristics."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    fitted = weak_labels.fit(docs)
+    return weak_labels.score_quality(docs, fitted and fitted[1]).drop("text")

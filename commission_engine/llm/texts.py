@@ -5,7 +5,8 @@ receive Arrow string arrays, whose bytes numpy can read in place: ``blocks``
 cuts such an array into slices of bounded size and ``WordTable`` finds the
 words of a slice and gives each a 64-bit hash without a Python loop.
 
-A word is a run of bytes other than ASCII white space (space, \\t to \\r).
+A word is a run of bytes other than ASCII white space (space, \\t to \\r), or
+other than a given set of separators.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ import pyarrow as pa
 
 BLOCK_BYTES = 2_000_000
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, dtype=np.uint64)
 
@@ -81,13 +83,13 @@ class WordTable:
     ``hashes`` 64-bit hash of each word.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, separators: np.ndarray = WHITE_SPACE):
         offsets = _offsets(column)
         buffer = column.buffers()[2]
         self.data = (np.frombuffer(buffer, dtype=np.uint8)[offsets[0]:offsets[-1]]
                      if buffer is not None else np.zeros(0, dtype=np.uint8))
         self.rows = offsets - offsets[0]
-        self.in_word = ~_SPACE[self.data]
+        self.in_word = ~separators[self.data]
         before = np.zeros(len(self.data) + 1, dtype=bool)
         before[1:] = self.in_word
         before[self.rows] = False  # a word never runs on into the next text
