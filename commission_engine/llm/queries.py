@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from commission_engine.llm import (chat, decontamination, language, licenses, mixing, quality_rules, simhash,
-                                    token_store, weak_labels)
+                                    substrings, token_store, weak_labels)
 from commission_engine.session import durable_dir
 
 
@@ -78,3 +78,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     fitted = weak_labels.fit(docs)
     return weak_labels.score_quality(docs, fitted and fitted[1]).drop("text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    return substrings.remove_repeats(_table(spark, folder, "documents"), length=35).drop("kept")
