@@ -97,7 +97,8 @@ def _links(values: DataFrame, radius: int) -> DataFrame:
         named = near.select("fp", F.explode(F.array(F.col("fp"), *flips)).alias("via"))
     # Each group's links run over its least member, which needs no pairs.
     least = named.groupBy("via").agg(F.min("fp").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return named.join(least, "via").where("fp > b").select(F.col("fp").alias("a"), "b").distinct()
+    # Merged, as the planner takes the 65 rows a value for one and might broadcast them.
+    return named.hint("merge").join(least, "via").where("fp > b").select(F.col("fp").alias("a"), "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
