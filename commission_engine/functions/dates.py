@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 # pattern the whole text must match, and the 1-based positions of year, month,
 # day, hour, minute and second (None: zero).
 EVENT_TIME_LAYOUTS = [
-    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", (1, 6, 9, 12, 15, 18)),
-    ("yyyy/MM/dd HH:mm:ss", r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}$", (1, 6, 9, 12, 15, 18)),
-    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$", (1, 6, 9, None, None, None)),
-    ("MM/dd/yyyy HH:mm", r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$", (7, 1, 4, 12, 15, None)),
+    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", (1, 6, 9, 12, 15, 18)),
+    ("yyyy/MM/dd HH:mm:ss", r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\z", (1, 6, 9, 12, 15, 18)),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}\z", (1, 6, 9, None, None, None)),
+    ("MM/dd/yyyy HH:mm", r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z", (7, 1, 4, 12, 15, None)),
 ]
 
 # A file name that starts with its delivery date.

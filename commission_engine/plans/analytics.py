@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from commission_engine.functions.dates import FILE_DATE_PATTERN
 from commission_engine.functions.calendar import day_of_week
 from commission_engine.functions.money import MONEY, as_double, money
 from commission_engine.plans import reports
@@ -108,28 +109,37 @@ def commission_quantiles_by_source(daily: DataFrame, accuracy: int = 10000) -> D
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def daily_commission_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Next ``horizon`` days of commission per source, seasonal by weekday.
+def daily_commission_forecast(daily: DataFrame, traffic: DataFrame, horizon: int = 7,
+                              half_life_days: int = 28) -> DataFrame:
+    """Commission per source on the ``horizon`` days after the newest delivered traffic file.
 
-    Each forecast day gets the mean commission of the same weekday over the
-    source's last ``weeks`` weeks before its last reported day, with days that
-    have no report row counted as zero (the report has no row when nothing
-    was earned). ``basis_days`` is the number of report rows behind it.
+    Each day gets the mean of all earlier reported days that lie whole weeks before
+    it, back to the source's first one. A day counts half as much as one
+    ``half_life_days`` later, and days without a report row count as zero (the
+    report has no row when nothing was earned). ``basis_days`` is the number of
+    report rows behind the mean. Report days after the newest file, which come
+    from mistyped event dates, are left out.
     """
-    last = daily.groupBy("marketing_source").agg(F.max("date").alias("last_date"))
-    window_rows = (daily.join(last, "marketing_source")
-                   .where(F.col("date") > F.date_sub("last_date", 7 * weeks))
-                   .groupBy("marketing_source", day_of_week(F.col("date")).alias("dow"))
-                   .agg(F.sum(money("total_commission")).alias("s"), F.count(F.lit(1)).alias("n")))
-    days = last.select("marketing_source", "last_date",
-                       F.explode(F.sequence(F.date_add("last_date", 1),
-                                            F.date_add("last_date", horizon))).alias("forecast_date"))
-    days = days.withColumn("dow", day_of_week(F.col("forecast_date")))
-    j = days.join(window_rows, ["marketing_source", "dow"], "left")
-    mean = F.coalesce(F.col("s"), F.lit(0).cast(MONEY)) / F.lit(weeks)
-    return j.select("marketing_source", "forecast_date",
-                    as_double(mean).alias("forecast_commission"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("basis_days"))
+    file_date = F.when(F.col("filename").rlike(FILE_DATE_PATTERN),
+                       F.try_to_timestamp(F.substring("filename", 1, 10), F.lit("yyyy-MM-dd")).cast("date"))
+    newest = traffic.agg(F.max(file_date).alias("newest"))
+    past = (daily.crossJoin(F.broadcast(newest))  # one row
+            .where(F.col("date") <= F.col("newest"))
+            .withColumn("age", F.datediff("newest", "date")))
+    sources = past.groupBy("marketing_source", "newest").agg(F.max("age").alias("oldest"))
+    days = sources.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    # Day ``ahead`` shares its weekday with the days whose age is -ahead modulo 7.
+    days = days.withColumn("phase", F.pmod(-F.col("ahead"), F.lit(7)))
+    fade = 0.5 ** (7 / half_life_days)
+    weeks_back = F.floor(F.col("age") / 7)
+    sums = (past.groupBy("marketing_source", F.pmod("age", F.lit(7)).alias("phase"))
+            .agg(F.sum(F.col("total_commission") * F.pow(F.lit(fade), weeks_back)).alias("s"),
+                 F.count(F.lit(1)).alias("n")))
+    weights = (1 - F.pow(F.lit(fade), F.floor(F.col("oldest") / 7) + 1)) / (1 - fade)
+    return days.join(sums, ["marketing_source", "phase"], "left").select(
+        "marketing_source", F.date_add("newest", F.col("ahead")).alias("forecast_date"),
+        F.round(F.coalesce("s", F.lit(0.0)) / weights, 4).alias("forecast_commission"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("basis_days"))
 
 
 def source_operator_daily_commission(silver: Silver) -> DataFrame:

@@ -301,7 +301,7 @@ def commission_quantiles_by_source(spark, root):
 
 
 def daily_commission_forecast(spark, root):
-    return analytics.daily_commission_forecast(_daily(spark, root)[1])
+    return analytics.daily_commission_forecast(_daily(spark, root)[1], load_feeds(spark, root).traffic)
 
 
 def source_operator_daily_commission(spark, root):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commission_engine.session import durable_dir
+from commission_engine.sources.tables import is_missing_path
 
 WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
@@ -43,8 +44,10 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
 
 
 def insert_new_keys(spark: SparkSession, incoming: DataFrame, path: str, key: str) -> DataFrame:

@@ -25,22 +25,30 @@ def read_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
     The event time stays text here: cleaning reads it with a file-name fallback.
 
-    A missing optional feed gives a typed empty frame; a missing required feed
-    is an error.
+    A missing optional feed gives a typed empty frame. A missing required feed,
+    or one without all of its columns, is an error, as is any other failed read.
     """
     path = os.path.join(root, f"{feed.table}.parquet")
     try:
         df = widen_integers(snake_case_columns(spark.read.parquet(path)))
-    except AnalysisException:
-        if feed.optional:
+    except AnalysisException as error:
+        if feed.optional and is_missing_path(error):
             return spark.createDataFrame([], feed.table_schema())
         raise
-    # Bind by name; payload columns a file lacks are NULL.
+    absent = [c for c in feed.columns if c not in df.columns]
+    if absent and not feed.optional:
+        raise ValueError(f"{feed.table} lacks the columns {', '.join(absent)}")
+    # Bind by name; columns that an optional feed lacks are NULL.
     df = df.select(*[c if c in df.columns else _null_of(field)
                      for c, field in ((f.name, f) for f in feed.table_schema().fields)])
     return df
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is there, not because it can't be read."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _null_of(field):
     return F.lit(None).cast(field.dataType).alias(field.name)
 

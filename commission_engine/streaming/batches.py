@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from commission_engine.sources.tables import is_missing_path
 
 BATCH_COL = "batch_id"
 
@@ -36,8 +37,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
                         + [T.StructField(BATCH_COL, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], full)
+        raise
     if before is not None:
         df = df.where(F.col(BATCH_COL) < before)
     if upto is not None:

@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from commission_engine import queries as q
+from commission_engine.plans import analytics
 from commission_engine.operators.sequence import number_rows
 from compare import data_dir
 
@@ -86,9 +87,14 @@ def test_report_independent_of_partitioning(spark):
     assert a == b
 
 
-def test_forecast_covers_next_week(spark):
-    root = data_dir("sf0.001")
-    f = q.daily_commission_forecast(spark, root)
-    daily = q.tracked_source_daily(spark, root)
-    assert f.count() == 7 * daily.select("marketing_source").distinct().count()
-    assert f.where(F.col("forecast_commission").isNull()).count() == 0
+def test_forecast_of_hand_worked_history(spark):
+    daily = spark.createDataFrame(
+        [("a", "2025-01-01", 8.0), ("a", "2025-01-08", 4.0), ("a", "2025-01-09", 6.0), ("a", "2028-01-01", 99.0)],
+        "marketing_source string, date string, total_commission double").withColumn("date", F.col("date").cast("date"))
+    files = spark.createDataFrame([("2025-01-09_x1.csv",), ("resend_1.csv",)], "filename string")
+    got = {str(r.forecast_date): (r.forecast_commission, r.basis_days)
+           for r in analytics.daily_commission_forecast(daily, files, half_life_days=7).collect()}
+    assert sorted(got) == [f"2025-01-{d}" for d in range(10, 17)]
+    assert got["2025-01-15"] == (round((4 + 8 / 2) / 1.5, 4), 2)  # Wednesdays, the older one counting half
+    assert got["2025-01-16"] == (round(6 / 1.5, 4), 1)
+    assert got["2025-01-10"] == (0.0, 0)
\ No newline at end of file
