@@ -46,8 +46,8 @@ def allowed_edits(words: int, similarity: float) -> int:
     return int(words * (1 - similarity) + 1e-9)
 
 
-def passage_distance(item: list, passage: list) -> int:
-    """Fewest word edits that turn some run of ``passage`` into ``item``.
+def passage_distance(item: list, passage: list) -> tuple[int, int]:
+    """Fewest word edits that turn some run of ``passage`` into ``item``, and where that run ends.
 
     All cells of a column of the edit table are kept as bits of two integers:
     where the distance goes up and where it goes down from one row to the next.
@@ -58,15 +58,17 @@ def passage_distance(item: list, passage: list) -> int:
         where[word] = where.get(word, 0) | 1 << i
     up, down = full, 0
     distance = best = len(item)
-    for word in passage:
+    end = 0
+    for at, word in enumerate(passage, 1):
         equal = where.get(word, 0)
         across = (((equal & up) + up) ^ up) | equal | down
         rises, falls = (down | ~(across | up)) & full, up & across
         distance += bool(rises & top) - bool(falls & top)
-        best = min(best, distance)
+        if distance < best:
+            best, end = distance, at
         rises, falls = rises << 1, falls << 1  # a passage may start anywhere at no cost
         up, down = (falls | ~((equal | down) | rises)) & full, rises & (equal | down)
-    return best
+    return best, end
 
 
 class ItemIndex:
@@ -83,6 +85,7 @@ class ItemIndex:
         self.items = [np.searchsorted(self.vocabulary, r) + 1 for r in runs]  # code 0: any other word
         pairs = [_pairs(r) for r in runs]
         self.pairs = np.unique(np.concatenate(pairs)) if runs else np.zeros(0, np.uint64)
+        self.in_a_row = np.array(sorted({x for p in pairs for x in p[1:][p[1:] == p[:-1]].tolist()}), dtype=np.uint64)
         self.hint = np.zeros(1 << 20, dtype=bool)
         self.hint[self.pairs >> np.uint64(44)] = True
         self.seed = seed
@@ -179,9 +182,16 @@ class ItemIndex:
         return [[(self.ids[i], edits, start) for i, (edits, start) in sorted(found.items())] for found in out]
 
     def _known_pairs(self, words: WordTable) -> np.ndarray:
-        """For each word, whether it and the next one stand side by side in an item."""
+        """For each word, whether it and the next one stand side by side in an item.
+
+        Of equal pairs in a row (the same word over and over) an item can hold just one,
+        unless it repeats a word in the same way.
+        """
         pairs = _pairs(words.hashes)
-        maybe = np.flatnonzero(self.hint[pairs >> np.uint64(44)])
+        again = np.concatenate([[False], pairs[1:] == pairs[:-1]])
+        if len(self.in_a_row):
+            again &= ~np.isin(pairs, self.in_a_row)
+        maybe = np.flatnonzero(self.hint[pairs >> np.uint64(44)] & ~again)
         spot = np.minimum(np.searchsorted(self.pairs, pairs[maybe]), len(self.pairs) - 1)
         known = np.zeros(len(words), dtype=bool)
         known[maybe[self.pairs[spot] == pairs[maybe]]] = True
@@ -216,16 +226,21 @@ class ItemIndex:
                 while spot < len(keys) and keys[spot] == key:
                     found.add((int(rows[at + w]), int(owner[spot]), at + w))
                     spot += 1
-        checked: dict = {}
+        # Windows that overlap are one passage, which is checked once.
+        passages: dict[tuple[int, int], list] = {}
         for row, item, w in sorted(found):
-            start = int(starts[w])
-            if start < checked.get((row, item), -1):  # the passage checked last reaches past this start
-                continue
-            passage = codes[w].tolist()
-            edits = passage_distance(self.items[item].tolist(), [x for x in passage if x >= 0])
-            if edits <= self.edits[item]:
-                checked[row, item] = start + margin
-                out[row][item] = min(out[row].get(item, (edits, start)), (edits, start))
+            start, runs = int(starts[w]), passages.setdefault((row, item), [])
+            if runs and start - runs[-1][1] < high:
+                runs[-1][2] += codes[w, codes.shape[1] - (start - runs[-1][1]):].tolist()
+                runs[-1][1] = start
+            else:
+                runs.append([start, start, codes[w].tolist()])
+        for (row, item), runs in passages.items():
+            for start, _, passage in runs:
+                edits, end = passage_distance(self.items[item].tolist(), passage)
+                if edits <= self.edits[item]:
+                    leak = (edits, max(0, start - margin + end - int(self.lengths[item])))
+                    out[row][item] = min(out[row].get(item, leak), leak)
 
 
 def _pairs(hashes: np.ndarray) -> np.ndarray:
