@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from commission_engine.session import durable_dir
 
 BLOCK_DOCS = 1000
+PARTS = 64  # tasks that the documents of one source are spread over in joins
 _POINTS, _STEPS = 16, 6  # each step narrows the interval to a seventeenth
 
 
@@ -39,6 +40,19 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def with_source_row(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Documents with the columns of their source's row in ``sources``, which has one per source.
+
+    The row is repeated for each of ``PARTS`` parts of the source, so that a
+    source holding most of the corpus is not joined in a single task.
+    """
+    rows = (sources.withColumnRenamed("source", "_source")
+            .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    return (docs.join(rows, F.col("source").eqNullSafe(F.col("_source")) & (part == F.col("_part")))
+            .drop("_source", "_part"))
+
+
 def source_totals(sized: DataFrame) -> DataFrame:
     """``(source, source_tokens, source_docs)`` of documents with ``tokens``."""
     return sized.groupBy("source").agg(F.sum("tokens").alias("source_tokens"), F.count(F.lit(1)).alias("source_docs"))
@@ -107,7 +121,7 @@ def plan_passes(sized: DataFrame, entropy: float | None = None, max_repeats: flo
     due = (totals.withColumn("whole", F.floor(repeats).cast("int"))
            .withColumn("rest", (repeats - F.col("whole")) * F.col("source_tokens")))
     block, slot = _place(F.col("whole"), seed)
-    dealt = (sized.join(due, sized["source"].eqNullSafe(due["source"])).drop(due["source"])
+    dealt = (with_source_row(sized, due)
              .where("rest > 0").select("source", "rest", "tokens", block.alias("block"), slot.alias("slot")))
     blocks = dealt.groupBy("source", "rest", "block").agg(F.sum("tokens").alias("held"))
     so_far = F.sum("held").over(Window.partitionBy("source").orderBy("block"))
@@ -131,9 +145,8 @@ def deal(docs: DataFrame, passes: DataFrame, seed: int = 0) -> DataFrame:
     Adds ``epoch`` (number of the pass), ``block`` and ``slot``; sorting by the
     last two gives a training order in which the sources are mixed.
     """
-    plan = passes.withColumnRenamed("source", "_source")
     names = [c for c in docs.columns if c not in ("epoch", "block", "slot", "source_docs", "whole", "cut_block", "cut_slot")]
-    joined = docs.select(*names).join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    joined = with_source_row(docs.select(*names), passes)
     block, slot = _place(F.col("whole"), seed)
     more = F.coalesce((block < F.col("cut_block")) | ((block == F.col("cut_block")) & (slot <= F.col("cut_slot"))),
                       F.lit(False))
@@ -150,4 +163,6 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     durable_dir(docs.sparkSession)
     sized = docs.select("doc_id", "source", word_count().alias("tokens")).checkpoint(eager=True)
     passes = plan_passes(sized, entropy, max_repeats, budget, seed).checkpoint(eager=True)
-    return deal(docs, passes, seed).select(*docs.columns)
+    # Packed, a document's columns can't clash with those that dealing adds.
+    packed = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    return deal(packed, passes, seed).select("document.*")

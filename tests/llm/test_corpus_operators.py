@@ -241,6 +241,9 @@ def test_mixture_keeps_to_its_targets(spark, docs, nothing):
     budgeted = Counter(r.source for r in mixing.mix_sources(uneven, entropy=1.0, max_repeats=None, budget=4000).collect())
     assert all(abs(n - 200) <= 3 for n in budgeted.values())
     assert mixing.mix_sources(docs).select("doc_id").distinct().count() == len(_texts())
+    clashing = uneven.withColumns({name: F.lit(7) for name in ("whole", "block", "epoch", "_source", "_part")})
+    mixed = mixing.mix_sources(clashing)
+    assert mixed.columns == clashing.columns and mixed.where("whole + block + epoch + _source + _part = 35").count() >= uneven.count()
     assert mixing.mix_sources(nothing).count() == 0
 
 
