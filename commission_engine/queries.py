@@ -349,18 +349,23 @@ def _warehouse(spark, name):
     return os.path.join(durable_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def traffic_daily_run(spark, root):
-    """Ingest the waiting traffic, manual and click files; publish tracked reports."""
+def traffic_daily_run(spark, root, warehouse=None):
+    """Load the waiting traffic, manual, click and lookup files; publish the tracked reports.
+
+    The daily runs keep their tables in the folder ``warehouse``, a new one under
+    the checkpoint folder if none is given.
+    """
     return jobs.traffic_daily_run(spark, load_feeds(spark, root), landing_of(spark, root),
-                                  _warehouse(spark, "traffic-run"), RUN_TS)
+                                  warehouse or _warehouse(spark, "traffic-run"), RUN_TS)
 
 
-def scraper_daily_run(spark, root):
-    """Ingest the waiting scraper and click files; publish scraped reports."""
+def scraper_daily_run(spark, root, warehouse=None):
+    """Load the waiting scraper, click and lookup files; publish the scraped reports."""
     return jobs.scraper_daily_run(spark, load_feeds(spark, root), landing_of(spark, root),
-                                  _warehouse(spark, "scraper-run"), RUN_TS)
+                                  warehouse or _warehouse(spark, "scraper-run"), RUN_TS)
 
 
-def combine_daily_run(spark, root):
+def combine_daily_run(spark, root, warehouse=None):
     """Publish the combined daily and monthly reports."""
-    return jobs.combine_daily_run(spark, load_feeds(spark, root), _warehouse(spark, "combine-run"))
+    return jobs.combine_daily_run(spark, load_feeds(spark, root),
+                                  warehouse or _warehouse(spark, "combine-run"), RUN_TS)

@@ -39,6 +39,36 @@ def replace_by_key(df: DataFrame, path: str, key: str = "source_id") -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
+def replace_keys(df: DataFrame, keys: DataFrame, path: str, key: str = "source_id") -> None:
+    """Replace the target rows of every key in ``keys`` by those in ``df``, if any.
+
+    Each key is stored with one marker row, so that a key which has no rows any
+    more is emptied as well. ``read_rows`` leaves the markers out.
+    """
+    markers = keys.select(key).distinct().withColumn("is_row", F.lit(False))
+    replace_by_key(df.withColumn("is_row", F.lit(True)).unionByName(markers, allowMissingColumns=True), path, key)
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a table written by ``replace_keys``, or None when it does not exist yet."""
+    table = read_table(spark, path)
+    return None if table is None else table.where("is_row").drop("is_row")
+
+
+def merge_by_key(spark: SparkSession, df: DataFrame, path: str, key: str) -> None:
+    """Replace the rows of every key in ``df`` and keep those of other keys.
+
+    For small tables such as dimensions: the whole table is written anew, from
+    a checkpoint in the shared checkpoint folder.
+    """
+    durable_dir(spark)
+    stored = read_table(spark, path)
+    if stored is not None:
+        keys = df.select(F.col(key).alias("_key")).distinct()
+        df = df.unionByName(stored.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti"))
+    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path``, or None when it does not exist yet."""
     try:

@@ -31,6 +31,20 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def _store_batch(batch: DataFrame, batch_id: int, feeds: list[str], warehouse_dir: str, run_ts: str) -> None:
+    """Store one micro-batch: the status of each file, judged once, and the lines of loaded ones."""
+    batch.persist()
+    status = ingest_status(batch).persist()
+    try:
+        write_batch(status, os.path.join(warehouse_dir, "landing_status"), batch_id)
+        for feed in feeds:
+            write_batch(loaded_lines(batch, feed, run_ts, status),
+                        os.path.join(warehouse_dir, "bronze", FEEDS_BY_NAME[feed].table), batch_id)
+    finally:
+        status.unpersist()
+        batch.unpersist()
+
+
 def start_landing_ingest(spark: SparkSession, queue_dir: str, warehouse_dir: str,
                          checkpoint_dir: str, run_ts: str, archive_dir: str | None = None,
                          files_per_batch: int | None = None,
@@ -39,17 +53,8 @@ def start_landing_ingest(spark: SparkSession, queue_dir: str, warehouse_dir: str
 
     ``run_ts`` is the one ingestion timestamp used for every micro-batch.
     """
-    status_dir = os.path.join(warehouse_dir, "landing_status")
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(ingest_status(batch), status_dir, batch_id)
-            for feed in EVENT_FEEDS:
-                write_batch(loaded_lines(batch, feed.name, run_ts),
-                            os.path.join(warehouse_dir, "bronze", feed.table), batch_id)
-        finally:
-            batch.unpersist()
+        _store_batch(batch, batch_id, [f.name for f in EVENT_FEEDS], warehouse_dir, run_ts)
 
     stream = file_stream(spark, queue_dir, LANDING_SCHEMA, files_per_batch, archive_dir)
     writer = (stream.writeStream.foreachBatch(process)
@@ -72,7 +77,6 @@ def start_csv_landing_ingest(spark: SparkSession, landing_root: str, feed: str,
     Each file is read whole so its own header binds its columns; processed
     files are moved to ``archive_dir`` when given.
     """
-    status_dir = os.path.join(warehouse_dir, "landing_status")
     reader = spark.readStream.format("text").option("wholetext", "true")
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
@@ -82,13 +86,7 @@ def start_csv_landing_ingest(spark: SparkSession, landing_root: str, feed: str,
     rows = landing_rows(files, F.lit(feed))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(ingest_status(batch), status_dir, batch_id)
-            write_batch(loaded_lines(batch, feed, run_ts),
-                        os.path.join(warehouse_dir, "bronze", FEEDS_BY_NAME[feed].table), batch_id)
-        finally:
-            batch.unpersist()
+        _store_batch(batch, batch_id, [feed], warehouse_dir, run_ts)
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
