@@ -6,9 +6,12 @@ template, keeps the longest set of them that stands in the same order, and does
 the same again in the gaps between these anchors. The share of the template's
 words that end up aligned is its coverage.
 
-Only passages that could reach the wanted coverage are aligned: a passage is at
-most a quarter longer than its template and must hold enough of its words. That
-rules out nearly everything and loses no match.
+Phrases of a template that stand in braces must be in a passage word for word,
+whatever the coverage, and the alignment is built around them.
+
+A passage is at most a quarter longer than its template. It can begin at any word
+of the template, and each one that holds the phrases and enough of the template's
+words is aligned. That rules out nearly everything before the alignment.
 
 Odd input: null and empty texts hold no notice; repeated notices of a document
 are each reported; an empty table gives an empty result; other columns stay out of
@@ -17,6 +20,7 @@ the result. Case and punctuation don't matter.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -92,13 +96,19 @@ def align(text: list, template: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _best_apart(found: list[dict]) -> list[dict]:
-    """Of notices that overlap, the one that is covered best, and then the longest."""
-    kept: list[dict] = []
-    for one in sorted(found, key=lambda n: (-n["coverage"], n["first_word"] - n["last_word"])):
-        if all(one["last_word"] < k["first_word"] or k["last_word"] < one["first_word"] for k in kept):
-            kept.append(one)
-    return sorted(kept, key=lambda n: n["first_word"])
+def _best_apart(found: list[tuple]) -> list[tuple]:
+    """Of notices that overlap, the one that is covered best, then with most words aligned, then the tightest.
+
+    Each is ``(license, coverage, first_word, last_word, words aligned)``; the last is left out of the result.
+    """
+    firsts: list[int] = []
+    kept: list[tuple] = []
+    for one in sorted(found, key=lambda n: (-n[1], -n[4], n[3] - n[2])):
+        at = bisect_left(firsts, one[2])
+        if (not at or kept[at - 1][3] < one[2]) and (at == len(kept) or one[3] < kept[at][2]):
+            firsts.insert(at, one[2])
+            kept.insert(at, one[:4])
+    return kept
 
 
 class NoticeFinder:
@@ -106,15 +116,19 @@ class NoticeFinder:
 
     def __init__(self, templates: list[tuple[str, str]], coverage: float):
         self.names = [name for name, _ in templates]
-        words = WordTable(pa.array([t.lower() for _, t in templates], pa.large_string()), NOT_ALPHANUMERIC)
-        self.words = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
-        self.vocabulary = np.unique(words.hashes)
+        self.words, self.phrases = [], []
+        for _, text in templates:
+            # Every other piece is a phrase in braces.
+            pieces = WordTable(pa.array(re.split("[{}]", text.lower()), pa.large_string()), NOT_ALPHANUMERIC)
+            self.words.append(pieces.hashes)
+            self.phrases.append([(int(a), int(b)) for a, b in zip(pieces.first[1::2], pieces.first[2::2]) if a < b])
+        self.vocabulary = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *self.words]))
         self.hint = np.zeros(1 << 20, dtype=bool)
         self.hint[self.vocabulary >> np.uint64(44)] = True
-        self.belongs = np.stack([np.isin(self.vocabulary, w) for w in self.words])
+        self.codes = [np.searchsorted(self.vocabulary, w) for w in self.words]
         self.coverage = coverage
 
-    def search(self, texts: pa.Array) -> list[list[dict]]:
+    def search(self, texts: pa.Array) -> list[list[tuple]]:
         out = []
         for block in blocks(texts):
             words, base = WordTable(block, NOT_ALPHANUMERIC), len(out)
@@ -123,40 +137,64 @@ class NoticeFinder:
             code = np.minimum(np.searchsorted(self.vocabulary, words.hashes[place]), len(self.vocabulary) - 1)
             known = self.vocabulary[code] == words.hashes[place]
             place, code = place[known], code[known]
-            for t in range(len(self.names)):
-                self._search_one(t, words, place[self.belongs[t][code]], out, base)
+            present = np.bincount(code, minlength=len(self.vocabulary)) > 0
+            for t, codes in enumerate(self.codes):
+                if all(present[codes[a:b]].all() for a, b in self.phrases[t]):
+                    stands = [self._stands(codes[a:b], place, code, words) for a, b in self.phrases[t]]
+                    if all(map(len, stands)):
+                        belongs = np.zeros(len(self.vocabulary), dtype=bool)
+                        belongs[codes] = True
+                        self._search_one(t, words, place[belongs[code]], stands, out, base)
         return [_best_apart(found) for found in out]
 
-    def _search_one(self, t: int, words: WordTable, place: np.ndarray, out: list[list[dict]], base: int) -> None:
-        """``place`` holds the positions of the template's words in the block, in order."""
-        template = self.words[t]
+    def _stands(self, phrase: np.ndarray, place: np.ndarray, code: np.ndarray, words: WordTable) -> np.ndarray:
+        """Where the words of ``phrase`` follow each other, in order."""
+        at = place[code == phrase[0]]
+        at = at[at + len(phrase) <= len(words)]
+        for k, word in enumerate(self.vocabulary[phrase[1:]], 1):
+            at = at[words.hashes[at + k] == word]
+        return at
+
+    def _search_one(self, t: int, words: WordTable, place: np.ndarray, stands: list[np.ndarray],
+                    out: list[list[tuple]], base: int) -> None:
+        """``place`` holds the positions of the template's words in the block, ``stands`` those of its phrases."""
+        template = self.words[t].tolist()
         reach = int(1.25 * len(template))
         need = max(1, int(np.ceil(self.coverage * len(template) - 1e-9)))
         row_end = words.first[np.searchsorted(words.first, place, "right")] if len(place) else place
-        held = np.searchsorted(place, np.minimum(place + reach, row_end)) - np.arange(len(place))
-        starts = np.flatnonzero(held >= need)
-        i = 0
-        while i < len(starts):
-            # Of the passages that overlap the first one, the fullest holds the notice.
-            near = starts[i:int(np.searchsorted(place[starts], place[starts[i]] + len(template)))]
-            best = near[len(near) - 1 - int(held[near][::-1].argmax())]
-            begin, end = int(place[best]), int(min(place[best] + reach, row_end[best]))
-            pairs = align(words.hashes[begin:end].tolist(), template.tolist())
-            if len(pairs) >= need:
+        stop = np.minimum(place + reach, row_end)
+        good = np.searchsorted(place, stop) - np.arange(len(place)) >= need
+        done, phrase_at = place, []
+        for (a, b), at in zip(self.phrases[t], stands):
+            following = np.searchsorted(at, done)
+            good &= following < len(at)
+            phrase_at.append(at[np.minimum(following, len(at) - 1)])
+            done = phrase_at[-1] + (b - a)
+            good &= done <= stop
+        seen = set()
+        for i in np.flatnonzero(good):
+            begin, end = int(place[i]), int(stop[i])
+            text, pairs, x, y = words.hashes[begin:end].tolist(), [], 0, 0
+            for (a, b), at in zip(self.phrases[t], phrase_at):
+                first = int(at[i]) - begin
+                pairs += [(x + j, y + k) for j, k in align(text[x:first], template[y:a])]
+                pairs += zip(range(first, first + b - a), range(a, b))
+                x, y = first + b - a, b
+            pairs += [(x + j, y + k) for j, k in align(text[x:], template[y:])]
+            one = begin + pairs[0][0] if pairs else begin, begin + pairs[-1][0] if pairs else begin, len(pairs)
+            if len(pairs) >= need and one not in seen:
+                seen.add(one)
                 row = int(np.searchsorted(words.first, begin, "right")) - 1
-                offset = begin - int(words.first[row])
-                out[base + row].append({"license": self.names[t], "coverage": len(pairs) / len(template),
-                                        "first_word": offset + pairs[0][0], "last_word": offset + pairs[-1][0]})
-                i = int(np.searchsorted(place[starts], begin + pairs[-1][0], "right"))
-            else:
-                i += 1
+                offset = int(words.first[row])
+                out[base + row].append((self.names[t], len(pairs) / len(template), one[0] - offset, one[1] - offset, len(pairs)))
 
 
 def find_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, coverage: float = 0.8) -> DataFrame:
     """``(doc_id, license, coverage, first_word, last_word)`` for each notice in a document.
 
     Words are runs of letters and digits, counted from 0. Of templates that match
-    overlapping passages, the one that is covered best is reported.
+    overlapping passages, the one that is covered best is reported. Phrases that
+    stand in braces in a template must be in the passage word for word.
     """
     finder = NoticeFinder(templates, coverage)
     search = F.arrow_udf(lambda texts: pa.array(finder.search(texts), _FOUND),

@@ -199,6 +199,16 @@ def test_license_notices(spark, docs, nothing):
     assert licenses.find_notices(nothing).count() == 0
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Released under the MIT License. See the MIT License for details.", ["MIT"]),
+    ("Licensed under the Apache License, Version 2.0. See the Apache License for details.", ["Apache-2.0"]),
+    ("Released under MIT License. Released under the MIT License.", ["MIT", "MIT"]),
+])
+def test_notices_followed_by_the_name(text, names):
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, 0.8)
+    assert [n[0] for n in finder.search(pa.array(["the license", text.lower()]))[1]] == names
+
+
 def test_languages_are_told_apart(spark, nothing):
     rng = random.Random(2)
     kinds = {"aa": ["lo", "mi", "na"], "bb": ["ork", "sch", "ei"]}
