@@ -6,8 +6,10 @@ template, keeps the longest set of them that stands in the same order, and does
 the same again in the gaps between these anchors. The share of the template's
 words that end up aligned is its coverage.
 
-Phrases of a template that stand in braces must be in a passage word for word,
-whatever the coverage, and the alignment is built around them.
+Many licenses differ in a word or two: a version, "Lesser", "NonCommercial". The
+phrases that tell them apart stand in braces in the templates. A passage must
+hold them word for word, whatever the coverage, and the alignment is built
+around them.
 
 A passage is at most a quarter longer than its template. It can begin at any word
 of the template, and each one that holds the phrases and enough of the template's
@@ -23,6 +25,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +34,86 @@ from pyspark.sql import functions as F
 
 from commission_engine.llm.texts import NOT_ALPHANUMERIC, WordTable, blocks
 
-# Short statements and standard notices of common licenses.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    """Licenses and how short statements name them."""
+    yield from [
+        ("Apache-2.0", "the {Apache License}, Version {2.0}"), ("Apache-2.0", "the {Apache 2.0} License"),
+        ("MIT", "the {MIT License}"), ("BSD", "the {BSD License}"), ("ISC", "the {ISC License}"),
+        ("Zlib", "the {zlib License}"), ("BSL-1.0", "the {Boost Software License}, Version {1.0}"),
+        ("Artistic-2.0", "the {Artistic License 2.0}"), ("EUPL-1.2", "the {European Union Public Licence} {1.2}"),
+        ("ODbL-1.0", "the {Open Database License}"), ("CC0-1.0", "{CC0 1.0}"), ("CC0-1.0", "{Creative Commons Zero}"),
+    ]
+    for count in "23":
+        yield f"BSD-{count}-Clause", f"the {{BSD {count}-Clause}} License"
+        yield f"BSD-{count}-Clause", f"the {{{count}-Clause BSD}} License"
+    for short, name, versions in [("MPL", "Mozilla Public License", ["1.1", "2.0"]),
+                                  ("EPL", "Eclipse Public License", ["1.0", "2.0"])]:
+        for version in versions:
+            for spelled in (f"version {version}", f"v. {version}", f"v{version}", version):
+                yield f"{short}-{version}", f"the {{{name} {spelled}}}"
+    for license_id, name, version in GNU:
+        short = license_id.split("-")[0]
+        for spelled in (f"version {version}", f"v{version}"):
+            yield license_id, f"the {{{name}}}, {{{spelled}}}"
+            yield license_id, f"the {{{short} {spelled}}}"
+        yield license_id, f"the {{{name} {version}}}"
+        yield license_id, f"the {{{short} {version}}}"
+        yield license_id, f"the {{{short}v{version}}}"
+    for kind, name in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield f"CC-{kind}-{version}", f"{{CC {kind} {version}}}"
+            yield f"CC-{kind}-{version}", f"{{Creative Commons {name} {version}}}"
+
+
+def _templates() -> Iterator[tuple[str, str]]:
+    names = list(_names())
+    for license_id, name in names:
+        yield license_id, f"Licensed under {name}."
+        yield license_id, f"Released under {name}."
+    for license_id in dict(names):
+        yield license_id, f"{{SPDX-License-Identifier: {license_id}}}"
+        if license_id.startswith("CC-"):
+            kind, version = license_id[3:].rsplit("-", 1)
+            yield license_id, f"{{creativecommons.org/licenses/{kind}/{version}}}"
+    yield "CC0-1.0", "{creativecommons.org/publicdomain/zero/1.0}"
+    for license_id, name, version in GNU:
+        yield license_id, f"This work is licensed under the {{{name}}}, {{version {version}}}."
+        published = f"under the terms of the {{{name}}} as published by the Free Software Foundation"
+        yield license_id, f"{published}, {{version {version}}}"
+        yield license_id, (f"This program is free software: you can redistribute it and/or modify it {published}, either "
+                           f"{{version {version}}} of the License, or (at your option) any later version.")
+    yield from NOTICES
+
+
+# License, name and version.
+GNU = [
+    ("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"), ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2"), ("GFDL-1.3", "GNU Free Documentation License", "1.3"),
+]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+# Standard notices.
+NOTICES = [
+    ("Apache-2.0", "Licensed under the {Apache License}, Version {2.0} (the \"License\"); you may not use this file except "
      "in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
      "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
      "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
-     "any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
      "the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
      "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+TEMPLATES = list(_templates())
 
 _FOUND = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()),
                              ("first_word", pa.int32()), ("last_word", pa.int32())]))

@@ -203,8 +203,17 @@ def test_license_notices(spark, docs, nothing):
     ("Released under the MIT License. See the MIT License for details.", ["MIT"]),
     ("Licensed under the Apache License, Version 2.0. See the Apache License for details.", ["Apache-2.0"]),
     ("Released under MIT License. Released under the MIT License.", ["MIT", "MIT"]),
+    ("Released under the BSD License", ["BSD"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("Licensed under the GNU Lesser General Public License v2.1", ["LGPL-2.1"]),
+    ("Licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]),
+    ("This is licensed under a Creative Commons Attribution 4.0 International License", ["CC-BY-4.0"]),
+    ("SPDX-License-Identifier: LGPL-3.0", ["LGPL-3.0"]),
+    ("Released under the Foo License", []),
 ])
-def test_notices_followed_by_the_name(text, names):
+def test_licenses_are_told_apart(text, names):
     finder = licenses.NoticeFinder(licenses.TEMPLATES, 0.8)
     assert [n[0] for n in finder.search(pa.array(["the license", text.lower()]))[1]] == names
 
