@@ -159,10 +159,10 @@ def deal(docs: DataFrame, passes: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: float | None = 2.0,
                 budget: int | None = None, seed: int = 0) -> DataFrame:
-    """The mixture as documents with their own columns; repeats are repeated rows."""
+    """The mixture as documents with their own columns, in training order; repeats are repeated rows."""
     durable_dir(docs.sparkSession)
     sized = docs.select("doc_id", "source", word_count().alias("tokens")).checkpoint(eager=True)
     passes = plan_passes(sized, entropy, max_repeats, budget, seed).checkpoint(eager=True)
     # Packed, a document's columns can't clash with those that dealing adds.
     packed = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    return deal(packed, passes, seed).select("document.*")
+    return deal(packed, passes, seed).orderBy("block", "slot").select("document.*")

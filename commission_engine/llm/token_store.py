@@ -1,7 +1,7 @@
 """Token ids in a compact binary store.
 
-Documents are tokenised in ascending order of their ids and written in chunks
-of whole documents. A chunk's ids are cut into blocks of fixed size, and each
+Documents are tokenised in ascending order of their ids, or in a given order, and
+written in chunks of whole documents. A chunk's ids are cut into blocks of fixed size, and each
 block is transposed into planes: the plane of the lowest bytes of all its ids,
 the plane of the second bytes, and so on (or planes of single bits). Neighbouring
 values of a plane are alike - the upper bytes are mostly zero - so that planes
@@ -28,13 +28,13 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -167,10 +167,12 @@ def _encode_in_groups(encoder: WordEncoder, texts: list[str], chars: int = 500_0
     yield from encoder.encode(group)
 
 
-def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, plane_bits: int = 8) -> None:
+def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, plane_bits: int = 8,
+                order: Sequence[Column] = ()) -> None:
     """Tokenise ``docs(doc_id, text)`` and write the store to the folder ``path``.
 
-    ``tokenizer`` is the path of a vocabulary file that every executor has.
+    ``tokenizer`` is the path of a vocabulary file that every executor has. Documents
+    are stored by ``order``, columns of ``docs``; without it by their ids.
     """
     def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
@@ -199,8 +201,10 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, plane_b
         if held:
             yield chunk()
 
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
+    doc_id = F.col("doc_id").cast("long")
+    keys = {f"_key{i}": key for i, key in enumerate(order or [doc_id])}
+    ordered = (docs.select(doc_id.alias("doc_id"), "text", *[key.alias(name) for name, key in keys.items()])
+               .repartitionByRange(*keys).sortWithinPartitions(*keys, "doc_id", "text").select("doc_id", "text"))
     ordered.mapInArrow(chunks, _CHUNK).write.option("compression", "uncompressed").parquet(path)
 
 

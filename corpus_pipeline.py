@@ -7,8 +7,10 @@ one, so a lost executor or a failed stage never repeats earlier stages.
 1. quality rules drop documents far outside what is usual for their source;
 2. near duplicates: one document of each group stays;
 3. documents that hold a benchmark item are dropped;
-4. sources are mixed to flatter shares, small ones being repeated;
-5. token ids are written to a binary store, whose documents are returned.
+4. sources are mixed to flatter shares, small ones being repeated, and rows are
+   written in training order;
+5. token ids are written in that order to a binary store, whose documents are
+   returned.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commission_engine.llm import decontamination, mixing, quality_rules, simhash, token_store
 from commission_engine.session import durable_dir
@@ -38,15 +41,20 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, small sources up to twice as often as the largest."""
+    """Every document at least once, small sources up to twice as often as the largest, in training order."""
     return mixing.mix_sources(docs, max_repeats=2.0)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in a new store in the checkpoint folder; returns the store's documents."""
+    """Token ids in a new store in the checkpoint folder; returns the store's documents.
+
+    ``docs`` are read from files, and the store keeps the order of their rows: files
+    are numbered in the order in which they were written.
+    """
     store = f"{durable_dir(spark)}/token-store-{uuid.uuid4().hex}"
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_store.write_store(docs, store, vocabulary, end_id=2)
+    order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    token_store.write_store(docs, store, vocabulary, end_id=2, order=order)
     return token_store.read_documents(spark, store)
 
 

@@ -266,6 +266,16 @@ def test_mixture_keeps_to_its_targets(spark, docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_store_keeps_the_mixed_order(spark, tmp_path):
+    rows = [(i, f"word {i}", "big" if i < 300 else "small") for i in range(360)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    stored = corpus_pipeline.write_tokens(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    sized = docs.withColumn("tokens", mixing.word_count())
+    dealt = mixing.deal(sized, mixing.plan_passes(sized, max_repeats=2.0)).orderBy("block", "slot")
+    assert [r.doc_id for r in stored.orderBy("start").collect()] == [r.doc_id for r in dealt.collect()]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
