@@ -97,8 +97,11 @@ def usual_ranges(measured: DataFrame, language: str = "lang", source: str = "sou
     """Accepted range of each ratio per language and source, from quantile sketches.
 
     The range reaches from the first to the third quartile, widened at both
-    ends by ``spread`` times their distance and by the ratio's tolerance. Only
-    documents that pass the base rules count. A group of fewer than
+    ends by ``spread`` times their distance and by the ratio's tolerance. Junk
+    that makes up a quarter of a group or more pulls one quartile away from the
+    median. That side therefore counts as no wider than the other one, or than
+    what widens the range by the tolerance once more. Only documents that pass
+    the base rules count. A group of fewer than
     ``min_docs`` such documents takes the range of its language, and a language
     that small the range of the whole corpus.
     """
@@ -123,8 +126,10 @@ def usual_ranges(measured: DataFrame, language: str = "lang", source: str = "sou
     for ratio, tolerance in RATIOS.items():
         sketch = (F.when(F.col("_docs") >= min_docs, F.col(ratio))
                   .when(F.col("_docs1") >= min_docs, F.col(f"{ratio}1")).otherwise(F.col(f"{ratio}2")))
-        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-        high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        below, above = middle - low, high - middle
+        low = middle - F.least(below, F.greatest(above, F.lit(tolerance / spread)))
+        high = middle + F.least(above, F.greatest(below, F.lit(tolerance / spread)))
         margin = (high - low) * spread + tolerance
         ranges += [(low - margin).alias(f"_low_{ratio}"), (high + margin).alias(f"_high_{ratio}")]
     return all_levels.select("_lang", "_source", *ranges)

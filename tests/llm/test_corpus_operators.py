@@ -71,6 +71,19 @@ def test_quality_measures(docs, nothing):
     assert quality_rules.keep_good(nothing).count() == 0
 
 
+def _measured(spark, groups):
+    """Rows as measured in texts of 100 words; ``groups`` are (source, documents, symbols)."""
+    rows = [("en", s, 100, 500 + i % 30, n + i % 5, 0, 0, False) for s, count, n in groups for i in range(count)]
+    return spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, "
+                                       "n_dup_lines long, n_repeat_words long, base_failed boolean")
+
+
+def test_junk_is_found_in_a_source_that_is_full_of_it(spark):
+    measured = _measured(spark, [("clean", 600, 0), ("mixed", 200, 0), ("mixed", 100, 270)])
+    judged = quality_rules.judge(measured, quality_rules.usual_ranges(measured))
+    assert judged.where("kept != (n_symbols < 200)").count() == 0
+
+
 def test_covering_masks_leave_out_any_two_bits():
     masks = simhash.covering_masks(2)
     assert all(any(not m >> i & 1 and not m >> j & 1 for m in masks) for i, j in combinations(range(64), 2))
