@@ -4,8 +4,12 @@ Fixed cut-offs for signs of junk (symbols, repeated lines, odd word lengths)
 fit one kind of text and hurt another. Here every document is measured, a
 mergeable quantile sketch per language and source summarises each measure, and
 a document is turned down when a measure lies far outside what is usual among
-its peers. Sketches of small groups are too coarse to judge by, so such groups
-use the merged sketch of their language, or of everything.
+its peers. What is usual in a group is blended with what is usual in its language,
+which counts as a few more documents: a handful of documents says little about
+its source, and the more there are, the more the source speaks for itself.
+
+A source in which most documents are alike is taken to be of its own kind, even
+if that kind is junk.
 
 Only sketches are shuffled: one small row per task, language and source. A
 source that holds most of the corpus costs no more than any other.
@@ -93,7 +97,7 @@ def _ratio(name: str) -> Column:
 
 
 def usual_ranges(measured: DataFrame, language: str = "lang", source: str = "source",
-                 min_docs: int = 200, spread: float = 4.0, sketch_size: int = 400) -> DataFrame:
+                 language_docs: int = 10, spread: float = 4.0, sketch_size: int = 400) -> DataFrame:
     """Accepted range of each ratio per language and source, from quantile sketches.
 
     The range reaches from the first to the third quartile, widened at both
@@ -101,9 +105,9 @@ def usual_ranges(measured: DataFrame, language: str = "lang", source: str = "sou
     that makes up a quarter of a group or more pulls one quartile away from the
     median. That side therefore counts as no wider than the other one, or than
     what widens the range by the tolerance once more. Only documents that pass
-    the base rules count. A group of fewer than
-    ``min_docs`` such documents takes the range of its language, and a language
-    that small the range of the whole corpus.
+    the base rules count. To the quartiles of a group, those of its language add
+    the weight of ``language_docs`` documents, and so do those of the whole
+    corpus to the language's.
     """
     groups = (measured.where(~F.col("base_failed"))
               .groupBy(F.col(language).alias("_lang"), F.col(source).alias("_source"))
@@ -122,11 +126,17 @@ def usual_ranges(measured: DataFrame, language: str = "lang", source: str = "sou
     overall = merged(groups, [], "2")
     all_levels = (groups.join(by_language, F.col("_lang").eqNullSafe(F.col("_lang1")))
                   .crossJoin(F.broadcast(overall)))  # one row
+
+    def blended(ratio: str, share: float) -> Column:
+        own, of_language, usual = (F.kll_sketch_get_quantile_double(F.col(f"{ratio}{level}"), F.lit(share))
+                                   for level in ("", "1", "2"))
+        for docs, finer in (("_docs1", of_language), ("_docs", own)):
+            usual = (F.col(docs) * finer + language_docs * usual) / (F.col(docs) + language_docs)
+        return usual
+
     ranges = []
     for ratio, tolerance in RATIOS.items():
-        sketch = (F.when(F.col("_docs") >= min_docs, F.col(ratio))
-                  .when(F.col("_docs1") >= min_docs, F.col(f"{ratio}1")).otherwise(F.col(f"{ratio}2")))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (blended(ratio, q) for q in (0.25, 0.5, 0.75))
         below, above = middle - low, high - middle
         low = middle - F.least(below, F.greatest(above, F.lit(tolerance / spread)))
         high = middle + F.least(above, F.greatest(below, F.lit(tolerance / spread)))

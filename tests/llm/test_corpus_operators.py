@@ -84,6 +84,12 @@ def test_junk_is_found_in_a_source_that_is_full_of_it(spark):
     assert judged.where("kept != (n_symbols < 200)").count() == 0
 
 
+def test_small_sources_are_judged_by_their_own_kind(spark):
+    measured = _measured(spark, [("prose", 600, 0), ("tables", 150, 50), ("more tables", 250, 50), ("lone", 1, 270)])
+    judged = quality_rules.judge(measured, quality_rules.usual_ranges(measured))
+    assert {r.source for r in judged.where("not kept").collect()} == {"lone"}
+
+
 def test_covering_masks_leave_out_any_two_bits():
     masks = simhash.covering_masks(2)
     assert all(any(not m >> i & 1 and not m >> j & 1 for m in masks) for i, j in combinations(range(64), 2))
