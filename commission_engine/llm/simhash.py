@@ -128,9 +128,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
 def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id are all of one group only if their texts are alike;
-    of a group's rows that share the smallest id, one stays.
+    Rows are told apart by id and text, so ids may be null (the smallest) or stand
+    for several texts. Of rows that repeat both, one stays.
     """
-    groups = near_duplicates(docs, shingle, radius)
-    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    row = F.struct(F.col("doc_id"), F.xxhash64("text")).alias("_row")
+    groups = near_duplicates(docs.select(row, "text"), shingle, radius, doc_id="_row")
+    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    packed = docs.select(row, F.struct("*").alias("document"))
+    return packed.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select("document.*")

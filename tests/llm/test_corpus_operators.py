@@ -129,6 +129,14 @@ def test_near_duplicates(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(_words(rng, 80)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (2, d), (3, a)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([a, b, c, d])
+
+
 def test_leaks_survive_edits(spark, docs, nothing):
     rng = random.Random(9)
     items = [" ".join(_words(rng, n)).replace("ß", "f") for n in (8, 20, 45)]
