@@ -11,8 +11,8 @@ look-up per letter. Pieces of many texts are read side by side, so a look-up is
 one numpy operation for thousands of them.
 
 The samples are the one thing that is bounded: ``sample_docs`` labelled texts
-per language with ``sample_chars`` characters of each. Every text that is judged
-is read whole.
+per language with ``sample_chars`` characters of each, in pieces spread evenly from
+its beginning to its end. Every text that is judged is read whole.
 
 Odd input: null texts and texts without letters are ``und`` with score 0, as is
 everything if no row is labelled; repeated rows are judged alike; an empty table
@@ -143,15 +143,20 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def sample_texts(labelled: DataFrame, sample_docs: int = 60, sample_chars: int = 500) -> dict[str, list[str]]:
-    """Up to ``sample_docs`` beginnings of texts for each value of ``lang``."""
+def sample_texts(labelled: DataFrame, sample_docs: int = 60, sample_chars: int = 500,
+                 pieces: int = 5) -> dict[str, list[str]]:
+    """Pieces of up to ``sample_docs`` texts for each value of ``lang``; short texts are taken whole."""
     named = labelled.where("lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # The limit per language is applied before rows are shuffled, and texts aren't read for it.
     chosen = (named.where(F.length("text") > 0).select("lang", "doc_id").withColumn("_n", F.row_number().over(order))
               .where(F.col("_n") <= sample_docs).select("doc_id").distinct())
+    size = sample_chars // pieces
+    step = (F.length("text") - size) / max(pieces - 1, 1)
+    spread = F.array(*[F.substring("text", (1 + F.floor(step * i)).cast("int"), F.lit(size)) for i in range(pieces)])
+    taken = F.when(F.length("text") > sample_chars, spread).otherwise(F.array("text"))
     rows = (named.join(F.broadcast(chosen), "doc_id", "left_semi")  # sample_docs rows a language
-            .select("lang", F.substring("text", 1, sample_chars).alias("text")).orderBy("lang", "text").collect())
+            .select("lang", F.explode(taken).alias("text")).orderBy("lang", "text").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row["lang"], []).append(row["text"])

@@ -259,6 +259,19 @@ def test_languages_are_told_apart(spark, nothing):
     assert language.identify(nothing, language.sample_texts(nothing)).count() == 0
 
 
+def test_languages_are_learned_past_foreign_beginnings(spark):
+    rng = random.Random(3)
+    kinds = {"aa": ["lo", "mi", "na"], "bb": ["ork", "sch", "ei"]}
+
+    def text(kind, n):
+        return " ".join("".join(rng.choices(kinds[kind], k=3)) for _ in range(n))
+
+    # Made-up texts: those in "aa" begin with a long notice in "bb".
+    rows = [(i, text("bb", 80) + " " + text("aa", 400) if i % 2 else text("bb", 400), ["bb", "aa"][i % 2]) for i in range(40)]
+    samples = language.sample_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [n for n, _ in language.Parser(samples).judge([text("aa", 60), text("bb", 60)])] == ["aa", "bb"]
+
+
 def test_label_model_finds_reliable_labellers():
     rng = np.random.default_rng(4)
     truth, right = rng.random(4000) < 0.7, np.array([0.95, 0.9, 0.8, 0.6])
