@@ -13,6 +13,9 @@ documents of a block. The end of the last pass is found by adding up blocks
 first and then the documents of a single block, so even a source that holds
 most of the corpus is never ordered as a whole.
 
+Tokens are estimated: a word counts as one, and so does each letter of scripts
+that put no spaces between words, such as Chinese, Japanese and Thai.
+
 Everything is DataFrame functions; the driver only sees a few numbers for each
 narrowing step.
 
@@ -33,11 +36,15 @@ from commission_engine.session import durable_dir
 
 BLOCK_DOCS = 1000
 PARTS = 64  # tasks that the documents of one source are spread over in joins
+# Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 _POINTS, _STEPS = 16, 6  # each step narrows the interval to a seventeenth
 
 
-def word_count(text: str = "text") -> Column:
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def token_count(text: str = "text") -> Column:
+    """Estimated tokens: words between white space, and each letter of a script without spaces."""
+    tokens = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(tokens)), F.lit(0)).cast("long")
 
 
 def with_source_row(docs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -161,7 +168,7 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
                 budget: int | None = None, seed: int = 0) -> DataFrame:
     """The mixture as documents with their own columns, in training order; repeats are repeated rows."""
     durable_dir(docs.sparkSession)
-    sized = docs.select("doc_id", "source", word_count().alias("tokens")).checkpoint(eager=True)
+    sized = docs.select("doc_id", "source", token_count().alias("tokens")).checkpoint(eager=True)
     passes = plan_passes(sized, entropy, max_repeats, budget, seed).checkpoint(eager=True)
     # Packed, a document's columns can't clash with those that dealing adds.
     packed = docs.select("doc_id", "source", F.struct("*").alias("document"))

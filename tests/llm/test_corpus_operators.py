@@ -290,6 +290,12 @@ def test_quality_scores(docs, nothing):
     assert weak_labels.fit(nothing) is None
 
 
+def test_tokens_of_scripts_without_spaces(spark):
+    texts = ["two words", "漢字とかな", "ภาษา", "mixed 漢字 text", " ", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.n for r in rows.orderBy("doc_id").select(mixing.token_count().alias("n")).collect()] == [2, 5, 4, 4, 0, 0]
+
+
 def test_mixture_keeps_to_its_targets(spark, docs, nothing):
     rows = [(i, "w " * 10, "big" if i < 900 else "small") for i in range(1000)]
     uneven = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -311,7 +317,7 @@ def test_store_keeps_the_mixed_order(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
     stored = corpus_pipeline.write_tokens(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
-    sized = docs.withColumn("tokens", mixing.word_count())
+    sized = docs.withColumn("tokens", mixing.token_count())
     dealt = mixing.deal(sized, mixing.plan_passes(sized, max_repeats=2.0)).orderBy("block", "slot")
     assert [r.doc_id for r in stored.orderBy("start").collect()] == [r.doc_id for r in dealt.collect()]
 
