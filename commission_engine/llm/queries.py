@@ -10,9 +10,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from commission_engine.llm import (chat, decontamination, language, licenses, mixing, quality_rules, simhash,
-                                    substrings, token_store, weak_labels)
+from commission_engine.llm import (chat, decontamination, digest_index, language, licenses, mixing, quality_rules,
+                                    simhash, substrings, token_store, weak_labels)
 from commission_engine.session import durable_dir
 
 
@@ -83,3 +84,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere."""
     return substrings.remove_repeats(_table(spark, folder, "documents"), length=35).drop("kept")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which copy of every text stays, by a newly built index of text digests."""
+    index = digest_index.DigestIndex(spark, f"{durable_dir(spark)}/digest-index-{uuid.uuid4().hex}")
+    return index.add(_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
