@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commission_engine.llm import (chat, decontamination, digest_index, language, licenses, mixing, quality_rules,
-                                    simhash, substrings, token_store, weak_labels)
+                                    simhash, substrings, token_alignment, token_store, weak_labels)
 from commission_engine.session import durable_dir
 
 
@@ -91,3 +91,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     index = digest_index.DigestIndex(spark, f"{durable_dir(spark)}/digest-index-{uuid.uuid4().hex}")
     return index.add(_table(spark, folder, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cover every document."""
+    a_path, b_path = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), a_path, b_path)
