@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commission_engine.plans import (analytics, cleaned, graphs, jobs, monitoring, quality,
+from commission_engine.plans import (analytics, attribution, cleaned, graphs, jobs, monitoring, quality,
                                       reports, restatement)
 from commission_engine.session import durable_dir
 from commission_engine.plans.star import Silver
@@ -340,6 +340,16 @@ def brand_source_components(spark, root):
     return graphs.brand_source_components(silver_of(spark, root))
 
 
+# ------------------------------------------------------------- attribution
+
+def attribute_clicks(spark, root):
+    return attribution.attribute_clicks(silver_of(spark, root))
+
+
+def suggest_operator_mappings(spark, root):
+    return attribution.suggest_operator_mappings(silver_of(spark, root))
+
+
 # ------------------------------------------------------------- daily runs
 
 RUN_TS = "2026-01-04 00:00:00"
