@@ -7,8 +7,12 @@ A new brand or operator mapping changes how all traffic is read, so it renews
 every day.
 
 Each step can be repeated: files count as processed only after their rows are
-stored, and days stay noted until the fact holds them. A run that broke off is
-completed by the next one. One refresh may run at a time.
+stored, and days stay noted until the fact, the dimensions and each report hold
+them. A run that broke off is completed by the next one, and a run that finds
+nothing new writes nothing. One refresh may run at a time.
+
+Texts of loaded files are kept in ``archive``, so that the landing zone can be
+emptied; files that were loaded or rejected before are not read again.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from commission_engine.functions.keys import delivery_id
 from commission_engine.plans.star import Silver
 from commission_engine.session import durable_dir
 from commission_engine.sources import sinks
-from commission_engine.sources.landing import ingest_status, loaded_lines
+from commission_engine.sources.landing import base_name, ingest_status, loaded_lines
 from commission_engine.sources.tables import FIELD_OF_FEED, FeedTables
 
 # Feed -> its cleaned table as an attribute of ``Silver``, and the stored table's name.
@@ -46,6 +50,13 @@ def event_day() -> Column:
     return F.coalesce("event_date", F.to_date(F.lit("1900-01-01")))
 
 
+def all_days(changes: DataFrame) -> DataFrame | None:
+    """The days of ``changes``, or None if they concern every day."""
+    if changes.where("event_day is null").isEmpty():
+        return changes.select("event_day").distinct()
+    return None
+
+
 @dataclass
 class Warehouse:
     """Stored tables under ``folder``.
@@ -66,20 +77,29 @@ class Warehouse:
         return os.path.join(self.folder, *parts)
 
     def ingest(self, landing: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
-        """Store the lines of valid landing files of ``feeds``; return every file's status.
+        """Store the lines of valid landing files of ``feeds``; return the status of each new file.
 
-        Lines are kept per delivery, so loading a file again changes nothing.
+        A file is one delivery: its feed, name and arrival. Those handled before are left out.
         """
-        files = landing.where(F.col("feed").isin(*feeds))
-        status = ingest_status(files).checkpoint(eager=True)
         delivery = F.xxhash64("source_id", "landed_at")
-        for feed in feeds:
-            lines = loaded_lines(files, feed, self.run_ts, status)
+        files = landing.where(F.col("feed").isin(*feeds)).withColumn(
+            "source_id", delivery_id(F.col("feed"), base_name("path"))).withColumn("delivery", delivery)
+        handled = sinks.read_table(self.spark, self.path("bronze", "files"))
+        if handled is not None:
+            files = files.join(handled.select("delivery"), "delivery", "left_anti")
+        status = ingest_status(files.drop("source_id", "delivery")).checkpoint(eager=True)
+        for feed in [row.feed for row in status.select("feed").distinct().collect()]:
+            lines = loaded_lines(files.drop("source_id", "delivery"), feed, self.run_ts, status)
             sinks.replace_by_key(lines.withColumn("delivery", delivery),
                                  self.path("bronze", FEEDS_BY_NAME[feed].table), "delivery")
-        loaded = (status.where("status = 'loaded'").join(files.select("file_id", "landed_at"), "file_id")
-                  .select(delivery.alias("delivery"), "feed", "filename", "landed_at").distinct())
-        sinks.insert_new_keys(self.spark, loaded, self.path("bronze", "files"), "delivery")
+        if not status.isEmpty():
+            known = status.join(files.select("file_id", "landed_at", "path", "body", "delivery"), "file_id")
+            texts = known.where("status = 'loaded'").select(
+                F.xxhash64("file_id", "path", "landed_at").alias("text_id"), "path", "feed", "landed_at", "body")
+            sinks.insert_new_keys(self.spark, texts, self.path("archive"), "text_id")
+            arrived = (known.groupBy("delivery", "feed", "filename", "landed_at")
+                       .agg(F.max(F.col("status") == "loaded").alias("loaded")))
+            sinks.insert_new_keys(self.spark, arrived, self.path("bronze", "files"), "delivery")
         self.__dict__.pop("lines", None)
         return status
 
@@ -105,7 +125,8 @@ class Warehouse:
         arrivals = self.lines.by_feed()[feed].select("filename", "landed_at")
         files = sinks.read_table(self.spark, self.path("bronze", "files"))
         if files is not None:
-            arrivals = arrivals.unionByName(files.where(F.col("feed") == feed).select("filename", "landed_at"))
+            arrivals = arrivals.unionByName(
+                files.where(F.col("loaded") & (F.col("feed") == feed)).select("filename", "landed_at"))
         latest = (arrivals.where("filename IS NOT NULL").groupBy("filename")
                   .agg(F.max("landed_at").alias("landed_at")))
         mapping = 0
@@ -134,7 +155,9 @@ class Warehouse:
         new.write.mode("append").parquet(processed)
 
     def _note_days(self, feed: str, files: DataFrame) -> None:
-        """Note the days whose fact rows depend on ``files`` as stored now."""
+        """Note the days that depend on ``files`` as stored now; new deal terms concern every day (null)."""
+        if feed == "deals":
+            self._note(self.spark.range(1).select(F.lit(None).cast("date").alias("event_day")))
         changed = CLEANED if feed in MAPPING_FEEDS else [feed]
         for name in changed:
             stored = sinks.read_rows(self.spark, self.path("silver", CLEANED[name][1]))
@@ -142,26 +165,49 @@ class Warehouse:
                 continue
             if name == feed:
                 stored = stored.join(files, "source_id", "left_semi")
-            (stored.select(event_day().alias("event_day")).distinct()
-             .withColumn("change", F.lit(uuid.uuid4().hex))
-             .write.mode("append").parquet(self.path("changes", "noted")))
+            self._note(stored.select(event_day().alias("event_day")).distinct())
 
-    def store_fact(self) -> None:
-        """Rebuild the fact for the days noted since it was last stored."""
+    def _note(self, days: DataFrame) -> None:
+        days.withColumn("change", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(self.path("changes", "noted"))
+
+    def pending(self, table: str) -> DataFrame | None:
+        """Changes noted since ``table`` was last brought up to date, or None if there are none."""
         noted = sinks.read_table(self.spark, self.path("changes", "noted"))
         if noted is None:
-            return
-        applied = sinks.read_table(self.spark, self.path("changes", "applied"))
+            return None
+        applied = sinks.read_table(self.spark, self.path("changes", f"applied_{table}"))
         if applied is not None:
             noted = noted.join(applied, "change", "left_anti")
         noted = noted.checkpoint(eager=True)
-        if noted.isEmpty():
+        return None if noted.isEmpty() else noted
+
+    def settle(self, table: str, changes: DataFrame) -> None:
+        """Record that ``table`` holds ``changes``."""
+        changes.select("change").distinct().write.mode("append").parquet(self.path("changes", f"applied_{table}"))
+
+    def store_fact(self) -> None:
+        """Rebuild the fact for the days noted since it was last stored."""
+        changes = self.pending("fact_traffic")
+        if changes is None:
             return
-        days = noted.select("event_day").distinct()
+        days = changes.where("event_day is not null").select("event_day").distinct()
         fact = (self._cleaned(days).fact.withColumn("event_day", event_day())
                 .withColumn("loaded_at", F.lit(self.run_ts).cast("timestamp_ntz")))
         sinks.replace_keys(fact, days, self.path("silver", "fact_traffic"), "event_day")
-        noted.select("change").distinct().write.mode("append").parquet(self.path("changes", "applied"))
+        self.settle("fact_traffic", changes)
+
+    def store_dimensions(self) -> None:
+        """Renew the dimension rows of every key that occurs on changed days."""
+        changes = self.pending("dimensions")
+        if changes is None:
+            return
+        silver = self._cleaned(all_days(changes))
+        for table, (attribute, key) in DIMENSIONS.items():
+            rows = getattr(silver, attribute).withColumn("loaded_at", F.lit(self.run_ts).cast("timestamp_ntz"))
+            sinks.merge_by_key(self.spark, rows, self.path("silver", table), key)
+            # Operators refer to every country, not only to those of the changed days.
+            setattr(silver, attribute, sinks.read_table(self.spark, self.path("silver", table), rows.schema))
+        self.settle("dimensions", changes)
 
     def _cleaned(self, days: DataFrame | None = None) -> Silver:
         """The stored cleaned tables, events limited to ``days`` if given."""
@@ -183,13 +229,19 @@ class Warehouse:
             silver.fact = fact
         return silver
 
+    def silver_around(self, days: DataFrame) -> Silver:
+        """The stored tables with the fact of ``days`` and of the days before them only."""
+        before = days.select(F.date_sub("event_day", 1).alias("event_day"))
+        silver = self._cleaned()
+        fact = sinks.read_rows(self.spark, self.path("silver", "fact_traffic"))
+        silver.fact = fact.join(days.unionByName(before).distinct(), "event_day", "left_semi")
+        silver.all_traffic = silver.fact  # which the first and last day are read from
+        return silver
+
     def refresh(self, feeds: tuple[str, ...]) -> Silver:
         """Bring the lookups, the cleaned tables of ``feeds``, fact and dimensions up to date."""
         for feed in [*(f.name for f in LOOKUP_FEEDS), *feeds]:
             self.store_feed(feed)
         self.store_fact()
-        silver = self.silver()
-        for table, (attribute, key) in DIMENSIONS.items():
-            rows = getattr(silver, attribute).withColumn("loaded_at", F.lit(self.run_ts).cast("timestamp_ntz"))
-            sinks.merge_by_key(self.spark, rows, self.path("silver", table), key)
-        return silver
+        self.store_dimensions()
+        return self.silver()

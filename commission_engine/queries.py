@@ -352,30 +352,34 @@ def suggest_operator_mappings(spark, root):
 
 # ------------------------------------------------------------- daily runs
 
-RUN_TS = "2026-01-04 00:00:00"
-
-
 def _warehouse(spark, name):
     return os.path.join(durable_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def traffic_daily_run(spark, root, warehouse=None):
+def traffic_daily_run(spark, root, warehouse=None, run_ts=None):
     """Load the waiting traffic, manual, click and lookup files; publish the tracked reports.
 
     The daily runs keep their tables in the folder ``warehouse``, a new one under
-    the checkpoint folder if none is given.
+    the checkpoint folder if none is given. ``run_ts`` stamps the rows that a run
+    writes; it is the current time unless given.
     """
     return jobs.traffic_daily_run(spark, load_feeds(spark, root), landing_of(spark, root),
-                                  warehouse or _warehouse(spark, "traffic-run"), RUN_TS)
+                                  warehouse or _warehouse(spark, "traffic-run"), run_ts or jobs.current_time())
 
 
-def scraper_daily_run(spark, root, warehouse=None):
+def scraper_daily_run(spark, root, warehouse=None, run_ts=None):
     """Load the waiting scraper, click and lookup files; publish the scraped reports."""
     return jobs.scraper_daily_run(spark, load_feeds(spark, root), landing_of(spark, root),
-                                  warehouse or _warehouse(spark, "scraper-run"), RUN_TS)
+                                  warehouse or _warehouse(spark, "scraper-run"), run_ts or jobs.current_time())
 
 
-def combine_daily_run(spark, root, warehouse=None):
+def combine_daily_run(spark, root, warehouse=None, run_ts=None):
     """Publish the combined daily and monthly reports."""
     return jobs.combine_daily_run(spark, load_feeds(spark, root),
-                                  warehouse or _warehouse(spark, "combine-run"), RUN_TS)
+                                  warehouse or _warehouse(spark, "combine-run"), run_ts or jobs.current_time())
+
+
+def load_landing_and_report(spark, root, warehouse=None, run_ts=None):
+    """Load all waiting files; return what changed in the combined daily report."""
+    return jobs.load_landing_and_report(spark, load_feeds(spark, root), landing_of(spark, root),
+                                        warehouse or _warehouse(spark, "load-run"), run_ts or jobs.current_time())

@@ -55,18 +55,28 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame | None:
     return None if table is None else table.where("is_row").drop("is_row")
 
 
+# Partitions of a table whose rows are replaced by key.
+KEY_PARTS = 16
+
+
 def merge_by_key(spark: SparkSession, df: DataFrame, path: str, key: str) -> None:
     """Replace the rows of every key in ``df`` and keep those of other keys.
 
-    For small tables such as dimensions: the whole table is written anew, from
-    a checkpoint in the shared checkpoint folder.
+    For small tables such as dimensions. Keys are spread over partitions by hash, and
+    only partitions of keys in ``df`` are written; their new files are complete before
+    they take the place of the old ones. The rows come from a checkpoint in the shared
+    checkpoint folder.
     """
     durable_dir(spark)
-    stored = read_table(spark, path)
+    df = df.withColumn("part", F.pmod(F.xxhash64(key), F.lit(KEY_PARTS)).cast("int")).checkpoint(eager=True)
+    stored = read_table(spark, path, df.schema)
     if stored is not None:
         keys = df.select(F.col(key).alias("_key")).distinct()
-        df = df.unionByName(stored.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti"))
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+        kept = (stored.join(df.select("part").distinct(), "part", "left_semi")
+                .join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti"))
+        df = df.unionByName(kept).checkpoint(eager=True)
+    (df.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part").parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -95,7 +105,8 @@ def insert_new_keys(spark: SparkSession, incoming: DataFrame, path: str, key: st
     problems = new.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
     if problems.limit(1).count():
         raise ValueError(f"{key} must be unique and not null")
-    new.write.mode("append").parquet(path)
+    if existing is None or not new.isEmpty():
+        new.write.mode("append").parquet(path)
     return new
 
 

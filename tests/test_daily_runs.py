@@ -6,12 +6,16 @@ import os
 
 import pytest
 
-from commission_engine.feeds import ALL_FEEDS
-from commission_engine.plans import jobs
+from commission_engine import queries as q
+from commission_engine.feeds import ALL_FEEDS, EVENT_FEEDS
+from commission_engine.plans import jobs, reports
+from commission_engine.plans.star import Silver
 from commission_engine.plans.warehouse import Warehouse
 from commission_engine.sources import sinks
-from commission_engine.sources.tables import FIELD_OF_FEED, FeedTables
-from golden import D26, D27, D29, FILES, REPRICED_DEALS, as_dict, landing_frame
+from commission_engine.sources.landing import loaded_lines
+from commission_engine.sources.tables import FIELD_OF_FEED, FeedTables, load_feeds
+from compare import data_dir, normalise
+from golden import D26, D27, D29, FILES, REPRICED_DEALS, RESTATED_TRAFFIC, as_dict, landing_frame
 
 RUN_TS = "2024-10-30 08:00:00"
 DAY = ["marketing_source", "date"]
@@ -46,6 +50,10 @@ def _fact_files(folder):
     return set(glob.glob(os.path.join(folder, "silver", "fact_traffic", "*", "*.parquet")))
 
 
+def _all_files(folder):
+    return {(f, os.path.getmtime(f)) for f in glob.glob(os.path.join(folder, "**", "*.parquet"), recursive=True)}
+
+
 def test_days_in_turn(spark, run):
     folder = run(FILES, traffic_only=False)
 
@@ -61,8 +69,12 @@ def test_days_in_turn(spark, run):
 
     before, files = _contents(spark, folder), _fact_files(folder)
     assert len(before["fact_traffic"]) == 10 and len(before["traffic_rows"]) == 7
+    assert spark.read.parquet(f"{folder}/archive").count() == len(FILES)
     run(FILES, traffic_only=False)
     assert _contents(spark, folder) == before and _fact_files(folder) == files
+    written = _all_files(folder)
+    run(FILES)  # by now the tracked reports hold the scraper run's days as well
+    assert _all_files(folder) == written
 
     # A corrected file without any valid row, and new deal terms.
     header = FILES[4][2].split("\n")[0]
@@ -90,3 +102,31 @@ def test_broken_off_run_is_completed(spark, tmp_path):
     warehouse.ingest(landing_frame(spark, FILES), ("routy",))
     warehouse.store_feed("routy")  # and no further
     assert warehouse.refresh(("manual",)).fact.count() == 6
+
+
+def test_loading_shows_what_changed(spark, tmp_path):
+    nothing = FeedTables(**{FIELD_OF_FEED[f.name]: spark.createDataFrame([], f.table_schema()) for f in ALL_FEEDS})
+
+    def load(files, **options):
+        rows = jobs.load_landing_and_report(spark, nothing, landing_frame(spark, files, **options), str(tmp_path), RUN_TS)
+        return {(r.marketing_source, r.date): (r.old_commission, r.new_commission) for r in rows.collect()}
+
+    first = load(FILES)
+    assert first[("ms_click", D26)] == (None, 113) and first[("ms_flat", D27)] == (None, 300 - 150)
+    assert load(FILES) == {}
+    # A corrected file lowers one day's earnings and drops a source; a rejected one changes nothing.
+    bad = ("scrapers", "2024-10-26.csv", "date,marketing_source\n2024-10-26 23:00:00,ms_flat\n")
+    assert load([RESTATED_TRAFFIC, bad], start=dt.datetime(2024, 11, 2), first_id=50) == {
+        ("ms_flat", D27): (150, 200), ("ms_click", D27): (5, None)}
+
+
+def test_change_equals_full_reports(spark, tmp_path):
+    """The stored report, renewed day by day, equals one over the enlarged tables."""
+    root = data_dir("odd")
+    got = q.load_landing_and_report(spark, root, str(tmp_path))
+    files, feeds = q.landing_of(spark, root), load_feeds(spark, root)
+    larger = feeds.replace(**{FIELD_OF_FEED[f.name]: feeds.by_feed()[f.name].unionByName(
+        loaded_lines(files, f.name, RUN_TS).select("filename", "landed_at", *f.columns)) for f in EVENT_FEEDS})
+    want = jobs.report_difference(q.combined_source_daily(spark, root), reports.combined_source_daily(Silver(larger)))
+    assert normalise(got.collect()) == normalise(want.select(got.columns).collect())
+    assert got.columns == ["marketing_source", "date", "old_commission", "new_commission"] and got.count() > 0
