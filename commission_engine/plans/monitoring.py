@@ -8,7 +8,7 @@ wide event rows are scanned once and only grouped rows are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,6 +225,21 @@ def source_first_seen(feeds: FeedTables) -> DataFrame:
                         F.col("m.filename").alias("first_filename"))
 
 
+def source_registry_updates(feeds: FeedTables) -> DataFrame:
+    """Rows that each daily run appends to the registry of marketing sources.
+
+    A run handles one day's arrivals and appends the sources that no earlier run saw. So
+    all runs follow from where each source was first seen, and the registry's size
+    before a run from the number of sources per day.
+    """
+    seen = source_first_seen(feeds).withColumn("run_date", F.to_date("first_landed_at"))
+    runs = seen.groupBy("run_date").agg(F.count(F.lit(1)).alias("added"))  # one row for each day
+    before = F.sum("added").over(Window.orderBy("run_date")) - F.col("added")
+    runs = runs.select("run_date", before.alias("registry_before"))
+    return seen.join(runs, "run_date").select("run_date", "marketing_source", "first_landed_at", "first_feed",
+                                              "first_filename", "registry_before")
+
+
 def brand_daily_clicks(silver: Silver) -> DataFrame:
     """Clicks per tracking brand and day from the current click deliveries."""
     c = silver.clicks.where(F.col("voluum_brand").isNotNull() & F.col("event_date").isNotNull())
@@ -437,6 +452,12 @@ FROM (SELECT marketing_source, landed_at, 'routy' AS feed, filename FROM traffic
       UNION ALL SELECT marketing_source, landed_at, 'scrapers', filename FROM scraper_rows)
 WHERE marketing_source IS NOT NULL GROUP BY marketing_source"""
 
+SOURCE_REGISTRY_UPDATES_SQL = f"""WITH seen AS ({SOURCE_FIRST_SEEN_SQL})
+SELECT CAST(first_landed_at AS DATE) AS run_date, marketing_source, first_landed_at, first_feed, first_filename,
+       (SELECT count(*) FROM seen e WHERE CAST(e.first_landed_at AS DATE) < CAST(s.first_landed_at AS DATE))
+         AS registry_before
+FROM seen s"""
+
 BRAND_DAILY_CLICKS_SQL = f"""WITH {STAR_SQL}
 SELECT voluum_brand, event_date, sum(clicks) AS clicks, count(*) AS rows,
        CAST(count(DISTINCT hour(event_time)) AS INTEGER) AS active_hours

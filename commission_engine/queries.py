@@ -14,8 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commission_engine.plans import (analytics, attribution, cleaned, graphs, jobs, monitoring, quality,
-                                      reports, restatement)
+from commission_engine.plans import (analytics, attribution, cleaned, graphs, jobs, lookup_history,
+                                     monitoring, month_close, quality, quarantine, reports, restatement)
 from commission_engine.session import durable_dir
 from commission_engine.plans.star import Silver
 from commission_engine.sources import landing
@@ -326,6 +326,28 @@ def reprice_history(spark, root):
     return restatement.reprice_history(load_feeds(spark, root))
 
 
+def month_close_adjustments(spark, root):
+    return month_close.month_close_adjustments(load_feeds(spark, root))
+
+
+def deal_terms_history(spark, root):
+    return lookup_history.deal_terms_history(load_feeds(spark, root))
+
+
+def load_lookup_deliveries(spark, root, warehouse=None):
+    """Store the current deals and mappings; return what each delivery changed."""
+    return lookup_history.load_lookup_deliveries(load_feeds(spark, root), warehouse or _warehouse(spark, "lookups"))
+
+
+def quarantine_failed_rows(spark, root, warehouse=None):
+    """Fill the review tables with rows that lack a required value; count them by reason."""
+    return quarantine.quarantine_failed_rows(load_feeds(spark, root), warehouse or _warehouse(spark, "review"))
+
+
+def source_registry_updates(spark, root):
+    return monitoring.source_registry_updates(load_feeds(spark, root))
+
+
 def restatement_report_impact(spark, root):
     return restatement.restatement_report_impact(load_feeds(spark, root))
 
