@@ -8,8 +8,8 @@ of conversations that are equal throughout, the smallest id stays. What is left
 is rendered with role markers.
 
 A conversation of any length is worked on in parts of ``PART_TURNS`` turn numbers:
-hashes are combined per part first, and the text comes out part by part. Nothing
-needs all turns of a conversation, or all copies of one, in one place.
+hashes are combined per part first, and so is the text. Only the finished text of a
+conversation is in one place, as a single value of at most 2 GB.
 
 Everything is DataFrame functions.
 
@@ -61,17 +61,18 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render_chats(turns: DataFrame) -> DataFrame:
-    """``(conv_id, part, n_turns, chat)`` of every maximal conversation.
+    """``(conv_id, n_turns, chat)`` of every maximal conversation.
 
     Each turn becomes ``<|im_start|>role``, a line break, the text and
-    ``<|im_end|>``. Parts of a conversation follow each other in ascending order;
-    most have just one.
+    ``<|im_end|>``.
     """
     rows = turns.select("conv_id", "turn", "role", "text").where("turn is not null").distinct()
     kept = rows.join(maximal_conversations(turns), "conv_id", "left_semi")
     one = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("")), F.lit("\n"),
                    F.coalesce("text", F.lit("")), F.lit("<|im_end|>"))
     parts = (kept.groupBy("conv_id", F.expr(f"turn div {PART_TURNS}").cast("long").alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct("turn", "role", one.alias("one")))).alias("turns")))
-    return parts.select("conv_id", "part", F.size("turns").alias("n_turns"),
-                        F.array_join("turns.one", "\n").alias("chat"))
+             .agg(F.array_sort(F.collect_list(F.struct("turn", "role", one.alias("one")))).alias("turns"))
+             .select("conv_id", F.size("turns").alias("n"), F.struct("part", F.array_join("turns.one", "\n").alias("text")).alias("part")))
+    return parts.groupBy("conv_id").agg(
+        F.sum("n").cast("int").alias("n_turns"),
+        F.array_join(F.array_sort(F.collect_list("part"))["text"], "\n").alias("chat"))

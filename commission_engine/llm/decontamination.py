@@ -16,26 +16,36 @@ takes three steps for every window of a document that is as long as an item:
    are found at the target rate.
 3. *Checking.* The exact edit distance between the item and the passage decides.
 
+Items of fewer than five words allow no edit and are looked up as they are. Each letter
+of a script without spaces, such as Chinese, counts as a word.
+
+For long items only one window in every few is embedded; the simulated leaks are shifted
+by as much, so the number of walks makes up for it.
+
 Items travel to the tasks in blocks of bounded size, and every document meets
 every block; documents are never shuffled.
 
-Odd input: null and empty texts match nothing; items of fewer than
-``min_words`` words are no evidence and are left out; repeated items are each
-reported; an empty table on either side gives no matches. Other columns of
-either table stay out of the result.
+Odd input: null and empty texts match nothing; repeated items are each reported; an
+empty table on either side gives no matches. Other columns of either table stay out
+of the result. If the walks can't reach the target recall, a warning gives the share
+that they do reach.
 """
 
 from __future__ import annotations
 
 import functools
+import warnings
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commission_engine.llm.texts import WordTable, blocks, mix
+from commission_engine.llm.mixing import UNSPACED
+from commission_engine.llm.texts import WordTable, blocks, mix, run_hashes
 
+SHORT_WORDS = 5       # shorter items are looked up word for word
+WORDS_A_SHIFT = 100   # of items so many times as long, every second, third, ... window is embedded
 SAMPLED_STEPS = 2
 MOST_WALKS = 512
 _FLUSH = 40_000  # windows embedded at once
@@ -46,6 +56,11 @@ def allowed_edits(words: int, similarity: float) -> int:
     return int(words * (1 - similarity) + 1e-9)
 
 
+def spaced(text: str) -> Column:
+    """The text in lower case, with spaces around letters of scripts that have none."""
+    return F.regexp_replace(F.lower(text), f"([{UNSPACED}])", " $1 ")
+
+
 def passage_distance(item: list, passage: list) -> tuple[int, int]:
     """Fewest word edits that turn some run of ``passage`` into ``item``, and where that run ends.
 
@@ -77,7 +92,8 @@ class ItemIndex:
     def __init__(self, ids: list, texts: list, similarity: float, recall: float, min_words: int, seed: int = 7):
         words = WordTable(pa.array(texts, pa.large_string()).fill_null(""))
         runs = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
-        use = [i for i, r in enumerate(runs) if len(r) >= min_words]
+        self.short = _short_items(ids, runs, min_words)
+        use = [i for i, r in enumerate(runs) if len(r) >= max(min_words, SHORT_WORDS)]
         self.ids, runs = [ids[i] for i in use], [runs[i] for i in use]
         self.lengths = np.array([len(r) for r in runs], dtype=np.int64)
         self.edits = [allowed_edits(n, similarity) for n in self.lengths]
@@ -137,12 +153,16 @@ class ItemIndex:
         rng, found = np.random.default_rng(self.seed), []
         for low, high, _, members in self.classes:
             chosen = rng.choice(members, size=40)
-            leaks = [_edit(self.items[i], self.edits[i], rng) for i in chosen]
+            # A window may begin up to a shift before the passage.
+            leaks = [[0] * int(rng.integers(_shift(low))) + _edit(self.items[i], self.edits[i], rng) for i in chosen]
             a = self.embed(_padded([self.items[i] for i in chosen], high), low, MOST_WALKS)
             b = self.embed(_padded(leaks, high), low, MOST_WALKS)
             same = a == b
-            found.append(np.where(same.any(axis=0), same.argmax(axis=0) + 1, MOST_WALKS))
-        return max(int(np.quantile(np.concatenate(found), recall, method="higher")), 8)
+            found.append(np.where(same.any(axis=0), same.argmax(axis=0) + 1, MOST_WALKS + 1))
+        walks = np.concatenate(found)
+        if (walks <= MOST_WALKS).mean() < recall:
+            warnings.warn(f"{MOST_WALKS} walks find {(walks <= MOST_WALKS).mean():.3f} of simulated leaks, not {recall}")
+        return min(max(int(np.quantile(walks, recall, method="higher")), 8), MOST_WALKS)
 
     def _table(self, members: list[int], low: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys of all walks over a class's items, sorted, with the items they belong to."""
@@ -159,6 +179,7 @@ class ItemIndex:
         for block in blocks(texts):
             base, words = len(out), WordTable(block)
             out += [{} for _ in range(len(block))]
+            self._find_short(words, out, base)
             if len(words) < 2 or not self.classes:
                 continue
             known = self._known_pairs(words)
@@ -167,9 +188,12 @@ class ItemIndex:
             before = np.concatenate([[0], np.cumsum(known)])
             row_end = np.repeat(words.first[1:], np.diff(words.first))
             place = np.arange(len(words))
-            for c, (_, high, need, _) in enumerate(self.classes):
+            row_start = np.repeat(words.first[:-1], np.diff(words.first))
+            for c, (low, high, need, _) in enumerate(self.classes):
+                shift = _shift(low)
                 last = np.minimum(place + high, row_end)
-                starts = np.flatnonzero(before[last - 1] - before[place] >= need)
+                enough = before[last - 1] - before[place] > max(0, need - shift)
+                starts = np.flatnonzero(enough if shift == 1 else enough & ((place - row_start) % shift == 0))
                 for at in range(0, len(starts), _FLUSH):
                     some = starts[at:at + _FLUSH]
                     waiting[c].append(self._windows(words, some, row_end, high, base))
@@ -179,7 +203,23 @@ class ItemIndex:
         for c, rest in waiting.items():
             if rest:
                 self._search(c, rest, out)
-        return [[(self.ids[i], edits, start) for i, (edits, start) in sorted(found.items())] for found in out]
+        return [[(self.ids[i] if i < len(self.ids) else self.short[i - len(self.ids)][0], edits, start)
+                 for i, (edits, start) in sorted(found.items())] for found in out]
+
+    def _find_short(self, words: WordTable, out: list[dict], base: int) -> None:
+        """Note the first place of each short item in each text."""
+        for length in sorted({n for _, n, _ in self.short}):
+            items = [(h, i) for i, (_, n, h) in enumerate(self.short, len(self.ids)) if n == length]
+            starts, hashes = words.windows(length)
+            hit = np.flatnonzero(np.isin(hashes, np.array([h for h, _ in items], dtype=np.uint64)))
+            rows = np.searchsorted(words.first, starts[hit], "right") - 1
+            # Only the first of equal runs in a text counts, so a common item costs one entry.
+            first = np.unique(np.stack([rows.astype(np.uint64), hashes[hit]]), axis=1, return_index=True)[1] if len(hit) else []
+            for k in first:
+                start, row = int(starts[hit[k]]), int(rows[k])
+                for h, i in items:
+                    if h == hashes[hit[k]]:
+                        out[base + row][i] = (0, start - int(words.first[row]))
 
     def _known_pairs(self, words: WordTable) -> np.ndarray:
         """For each word, whether it and the next one stand side by side in an item.
@@ -243,6 +283,15 @@ class ItemIndex:
                     out[row][item] = min(out[row].get(item, leak), leak)
 
 
+def _short_items(ids: list, runs: list, min_words: int) -> list[tuple[int, int, np.uint64]]:
+    """Id, number of words and hash of the words of each item too short for edits."""
+    return [(i, len(r), run_hashes(r, len(r))[0]) for i, r in zip(ids, runs) if max(min_words, 1) <= len(r) < SHORT_WORDS]
+
+
+def _shift(low: int) -> int:
+    return max(1, low // WORDS_A_SHIFT)
+
+
 def _pairs(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes[:-1] * np.uint64(3) + hashes[1:])
 
@@ -270,7 +319,7 @@ def _edit(item: np.ndarray, edits: int, rng: np.random.Generator) -> list:
 
 def _indexes(benchmark: DataFrame, similarity: float, recall: float, min_words: int, block_chars: int):
     """One index for each block of about ``block_chars`` characters of items."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.lower("text").alias("text")).where("text is not null")
+    items = benchmark.select(F.col("item_id").cast("long").alias("id"), spaced("text").alias("text")).where("text is not null")
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).first()["n"]
     count = max(1, -(-chars // block_chars))
     for k in range(count):
@@ -289,25 +338,27 @@ def _finder(index: ItemIndex):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99,
-               min_words: int = 5, block_chars: int = 4_000_000) -> DataFrame:
+               min_words: int = 1, block_chars: int = 4_000_000) -> DataFrame:
     """``(doc_id, item_id, edits, start)`` for every benchmark item found in a document.
 
     ``start`` counts words from the beginning of the document and is near the
-    passage's first word.
+    passage's first word. Items of fewer than ``min_words`` words are left out.
     """
     empty = docs.select(F.col("doc_id"), F.lit(0).cast("long").alias("item_id"),
                         F.lit(0).alias("edits"), F.lit(0).alias("start")).where(F.lit(False))
-    parts = [docs.select("doc_id", F.explode(_finder(index)(F.lower("text"))).alias("m"))
+    parts = [docs.select("doc_id", F.explode(_finder(index)(spaced("text"))).alias("m"))
              .select("doc_id", F.col("m.item").alias("item_id"), "m.edits", "m.start")
              for index in _indexes(benchmark, similarity, recall, min_words, block_chars)]
     return functools.reduce(DataFrame.unionByName, parts, empty) if len(parts) != 1 else parts[0]
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99,
-                min_words: int = 5, block_chars: int = 4_000_000) -> DataFrame:
-    """Documents that hold no benchmark item; columns and texts stay as they are."""
-    columns = docs.columns
+                min_words: int = 3, block_chars: int = 4_000_000) -> DataFrame:
+    """Documents that hold no benchmark item; columns and texts stay as they are.
+
+    One or two words occur in many texts by chance, so such items are no reason to drop one.
+    """
+    packed = docs.select(F.struct("*").alias("doc"), spaced("text").alias("text"))  # no column name can clash
     for index in _indexes(benchmark, similarity, recall, min_words, block_chars):
-        docs = (docs.withColumn("_leaks", _finder(index)(F.lower("text")))
-                .where(F.size("_leaks") == 0).select(*columns))
-    return docs
+        packed = packed.withColumn("leaks", _finder(index)("text")).where(F.size("leaks") == 0).drop("leaks")
+    return packed.select("doc.*")

@@ -145,18 +145,22 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def sample_texts(labelled: DataFrame, sample_docs: int = 60, sample_chars: int = 500,
                  pieces: int = 5) -> dict[str, list[str]]:
-    """Pieces of up to ``sample_docs`` texts for each value of ``lang``; short texts are taken whole."""
-    named = labelled.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # The limit per language is applied before rows are shuffled, and texts aren't read for it.
-    chosen = (named.where(F.length("text") > 0).select("lang", "doc_id").withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= sample_docs).select("doc_id").distinct())
+    """Pieces of up to ``sample_docs`` texts for each value of ``lang``; short texts are taken whole.
+
+    Texts are drawn by a hash of id and text, so ids may be null or repeated.
+    """
+    named = labelled.where("lang is not null and length(text) > 0").select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("row"))
+    order = Window.partitionBy("lang").orderBy("row")
+    # The limit per language is applied before rows are shuffled; rows that repeat a text under its id count once.
+    chosen = (named.select("lang", "row").withColumn("n", F.dense_rank().over(order))
+              .where(F.col("n") <= sample_docs).select("lang", "row").distinct())
     size = sample_chars // pieces
     step = (F.length("text") - size) / max(pieces - 1, 1)
     spread = F.array(*[F.substring("text", (1 + F.floor(step * i)).cast("int"), F.lit(size)) for i in range(pieces)])
     taken = F.when(F.length("text") > sample_chars, spread).otherwise(F.array("text"))
-    rows = (named.join(F.broadcast(chosen), "doc_id", "left_semi")  # sample_docs rows a language
-            .select("lang", F.explode(taken).alias("text")).orderBy("lang", "text").collect())
+    rows = (named.join(F.broadcast(chosen), ["lang", "row"], "left_semi")  # sample_docs rows a language
+            .dropDuplicates(["lang", "row"]).select("lang", F.explode(taken).alias("text")).orderBy("lang", "text").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row["lang"], []).append(row["text"])

@@ -47,6 +47,11 @@ def token_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(tokens)), F.lit(0)).cast("long")
 
 
+def row_hash() -> Column:
+    """What a document's place follows from: its id and text, so ids may be null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def with_source_row(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """Documents with the columns of their source's row in ``sources``, which has one per source.
 
@@ -55,7 +60,7 @@ def with_source_row(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """
     rows = (sources.withColumnRenamed("source", "_source")
             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    part = F.pmod(F.xxhash64(_row(docs)), F.lit(PARTS))
     return (docs.join(rows, F.col("source").eqNullSafe(F.col("_source")) & (part == F.col("_part")))
             .drop("_source", "_part"))
 
@@ -99,11 +104,15 @@ def fit_exponent(totals: DataFrame, entropy: float | None = None, max_repeats: f
     return high
 
 
-def _place(epoch: Column, seed: int) -> tuple[Column, Column]:
+def _row(docs: DataFrame) -> Column:
+    return F.col("row_hash" if "row_hash" in docs.columns else "doc_id")
+
+
+def _place(row: Column, epoch: Column, seed: int) -> tuple[Column, Column]:
     """Sort keys of a document's block and of the document inside it, for one pass."""
     blocks = F.ceil(F.col("source_docs") / BLOCK_DOCS).cast("long")
-    block = F.pmod(F.xxhash64("doc_id", epoch, F.lit(seed)), blocks)
-    return F.xxhash64("source", epoch, block, F.lit(seed + 1)), F.xxhash64("doc_id", epoch, F.lit(seed + 2))
+    block = F.pmod(F.xxhash64(row, epoch, F.lit(seed)), blocks)
+    return F.xxhash64("source", epoch, block, F.lit(seed + 1)), F.xxhash64(row, epoch, F.lit(seed + 2))
 
 
 def plan_passes(sized: DataFrame, entropy: float | None = None, max_repeats: float | None = 2.0,
@@ -127,7 +136,7 @@ def plan_passes(sized: DataFrame, entropy: float | None = None, max_repeats: flo
     repeats = F.when(F.col("source_tokens") > 0, F.round(F.pow("source_tokens", F.lit(exponent - 1)) * scale, 9)).otherwise(1.0)
     due = (totals.withColumn("whole", F.floor(repeats).cast("int"))
            .withColumn("rest", (repeats - F.col("whole")) * F.col("source_tokens")))
-    block, slot = _place(F.col("whole"), seed)
+    block, slot = _place(_row(sized), F.col("whole"), seed)
     dealt = (with_source_row(sized, due)
              .where("rest > 0").select("source", "rest", "tokens", block.alias("block"), slot.alias("slot")))
     blocks = dealt.groupBy("source", "rest", "block").agg(F.sum("tokens").alias("held"))
@@ -149,18 +158,20 @@ def plan_passes(sized: DataFrame, entropy: float | None = None, max_repeats: flo
 def deal(docs: DataFrame, passes: DataFrame, seed: int = 0) -> DataFrame:
     """Every document as often as its source's passes take it.
 
+    With a column ``row_hash``, a document's place follows from that instead of its id.
+
     Adds ``epoch`` (number of the pass), ``block`` and ``slot``; sorting by the
     last two gives a training order in which the sources are mixed.
     """
     names = [c for c in docs.columns if c not in ("epoch", "block", "slot", "source_docs", "whole", "cut_block", "cut_slot")]
     joined = with_source_row(docs.select(*names), passes)
-    block, slot = _place(F.col("whole"), seed)
+    block, slot = _place(_row(docs), F.col("whole"), seed)
     more = F.coalesce((block < F.col("cut_block")) | ((block == F.col("cut_block")) & (slot <= F.col("cut_slot"))),
                       F.lit(False))
     times = F.col("whole") + more.cast("int")
     copies = (joined.withColumn("_times", times).where("_times > 0")
               .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))))
-    block, slot = _place(F.col("epoch"), seed)
+    block, slot = _place(_row(docs), F.col("epoch"), seed)
     return copies.select(*names, "epoch", block.alias("block"), slot.alias("slot"))
 
 
@@ -168,8 +179,8 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
                 budget: int | None = None, seed: int = 0) -> DataFrame:
     """The mixture as documents with their own columns, in training order; repeats are repeated rows."""
     durable_dir(docs.sparkSession)
-    sized = docs.select("doc_id", "source", token_count().alias("tokens")).checkpoint(eager=True)
+    sized = docs.select(row_hash().alias("row_hash"), "source", token_count().alias("tokens")).checkpoint(eager=True)
     passes = plan_passes(sized, entropy, max_repeats, budget, seed).checkpoint(eager=True)
     # Packed, a document's columns can't clash with those that dealing adds.
-    packed = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    packed = docs.select(row_hash().alias("row_hash"), "source", F.struct("*").alias("document"))
     return deal(packed, passes, seed).orderBy("block", "slot").select("document.*")

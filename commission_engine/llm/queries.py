@@ -45,8 +45,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which documents are trained on once their sources are mixed."""
     durable_dir(spark)
     docs = _table(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", mixing.token_count().alias("tokens")).checkpoint(eager=True)
-    return mixing.deal(sized, mixing.plan_passes(sized, max_repeats=2.0))
+    sized = docs.select("doc_id", "source", mixing.row_hash().alias("row_hash"), mixing.token_count().alias("tokens"))
+    sized = sized.checkpoint(eager=True)
+    return mixing.deal(sized, mixing.plan_passes(sized, max_repeats=2.0)).drop("row_hash")
 
 
 def token_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ come first; an empty table gives an empty store. Other columns are not stored.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -93,9 +94,14 @@ class WordEncoder:
     symbols, and encodes each by itself. Most of them have been seen before, so
     the ids of each run are kept and only new runs go to the tokenizer. Texts
     with characters beyond common Latin letters, and those that spell out a
-    special token, are left to the tokenizer as a whole.
+    special token, are left to the tokenizer as a whole. So is every text if the
+    vocabulary file prepares or splits texts in another way than assumed here.
     """
 
+    # How the vocabulary file must prepare a text and split it into runs.
+    PREPARED = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
     LETTERS = "a-zªµºß-öø-ſ"
     RUNS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+")
     UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7E¡-±´-¸º»¿-ſ]|<\|")
@@ -103,6 +109,11 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        settings = json.loads(self.tokenizer.to_str())
+        splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+        self.known_rules = ((settings["normalizer"] or {}).get("normalizers") == self.PREPARED
+                            and splitters[0].get("pattern") == {"Regex": self.SPLIT}
+                            and settings["model"].get("end_of_word_suffix") == "</w>")
         vocabulary = self.tokenizer.get_vocab()
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -125,7 +136,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        split = [None if self.UNUSUAL.search(t) else self.RUNS.findall(t.lower()) for t in texts]
+        split = [None if not self.known_rules or self.UNUSUAL.search(t) else self.RUNS.findall(t.lower()) for t in texts]
         new = {run for runs in split if runs for run in runs}.difference(self.known)
         if new and len(self.known) + len(new) > self.MOST_RUNS:
             self._forget()

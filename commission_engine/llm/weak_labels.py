@@ -166,13 +166,16 @@ def fit(docs: DataFrame, train_docs: int = 4000) -> tuple[LabelModel, LinearScor
     model = LabelModel(table, np.array([p["count"] for p in patterns], dtype=float))
     good = {tuple(p): g for p, g in zip(table.tolist(), model.good.tolist())}
 
-    # Slightly more than needed are drawn, so that the limit seldom falls short.
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < int(1_100_000 * train_docs / total) + 1
+    # Slightly more than needed are drawn, so that the limit seldom falls short. Rows are told
+    # apart by id and text; those that repeat both count once.
+    row = F.xxhash64("doc_id", "text", F.lit(11))
+    drawn = F.pmod(row, F.lit(1_000_000)) < int(1_100_000 * train_docs / total) + 1
     features = F.arrow_udf(lambda texts: pa.array(sparse_features(texts), pa.struct(
         [("ids", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])), "struct<ids:array<int>,shares:array<float>>")
-    sample = (docs.where(drawn).select("doc_id", "text").join(voted.where(drawn), "doc_id")
-              .orderBy(F.xxhash64("doc_id", F.lit(11))).limit(train_docs)
-              .select(*names, features("text").alias("f")).select(*names, "f.*").toArrow())
+    some = docs.select("doc_id", "text").where(drawn).withColumn("row", row).dropDuplicates(["row"])
+    sample = (measure(some.orderBy("row").limit(train_docs).drop("row"))
+              .select(*[v.alias(n) for n, v in votes().items()], features("text").alias("f"))
+              .select(*names, "f.*").toArrow())
     target = np.array([good[tuple(v)] for v in zip(*[sample.column(n).to_pylist() for n in names])])
     rows = [(np.array(i.values), np.array(s.values)) for i, s in zip(sample.column("ids"), sample.column("shares"))]
     return model, LinearScorer(rows, target)

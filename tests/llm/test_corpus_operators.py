@@ -152,6 +152,51 @@ def test_leaks_survive_edits(spark, docs, nothing):
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_and_unspaced_items_leak(spark):
+    items = {1: "机器学习模型的评测题目", 2: "very rare phrase", 3: "phrase", 4: "模型"}
+    texts = {1: "前面的话机器学习模型的评测题目后面", 2: "a Very rare\tphrase here", 3: "very rare", 4: "机器学习模型的考试题目", 5: "x phrase phrase"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = spark.createDataFrame([(*t, 0) for t in texts.items()], "doc_id long, text string, leaks int")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1, 0), (1, 4, 0), (2, 2, 0), (2, 3, 0), (4, 1, 2), (4, 4, 0), (5, 3, 0)}
+    clean = decontamination.drop_leaked(docs, benchmark)
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {3, 5}
+
+
+def test_long_items_leak(spark):
+    rng = random.Random(12)
+    items = [_words(rng, 1000) for _ in range(20)]
+    index = decontamination.ItemIndex(list(range(20)), [" ".join(i) for i in items], 0.8, 0.99, 5)
+    texts = []
+    for item in items:
+        leak = [w if rng.random() > 0.15 else "changed" for w in item]
+        texts.append(" ".join([*_words(rng, rng.randint(0, 300)), *leak, *_words(rng, 50)]))
+    assert [[m[0] for m in found] for found in index.matches(pa.array(texts))] == [[i] for i in range(20)]
+
+
+def test_rows_need_no_ids(spark):
+    """Null ids, one id for all texts, and many equal rows; the texts are made up."""
+    rng = random.Random(6)
+    texts = [" ".join(_words(rng, 80)) for _ in range(300)] + ["same text again " * 20] * 1000
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, t, "en" if i % 2 else "de", "s") for i, t in enumerate(texts)],
+                                     "doc_id long, text string, lang string, source string")
+        scored = weak_labels.score_quality(docs, weak_labels.fit(docs, train_docs=200)[1])
+        assert scored.where("score is not null").count() == len(texts)
+        samples = language.sample_texts(docs, sample_docs=20)
+        assert {k: (len(v), len(set(v))) for k, v in samples.items()} == {"en": (20, 20), "de": (20, 20)}
+        half = mixing.mix_sources(docs.limit(300), budget=12_000).count()
+        assert 120 < half < 180
+
+
+def test_other_vocabularies_give_their_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")  # keeps case and white space
+    texts = ["Some Text,  with SPACES", "some text"]
+    got = token_store.WordEncoder(path).encode(texts)
+    assert [g.tolist() for g in got] == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert token_store.WordEncoder(VOCABULARY).known_rules
+
+
 def test_passage_distance():
     rng = random.Random(1)
     for _ in range(500):
@@ -209,10 +254,13 @@ def test_chats_without_snapshots(spark):
     rows = [(c, i, "user", t) for c, n in ((1, 2), (2, 4), (3, 4)) for i, t in enumerate(talk[:n])]
     rows += [(4, 0, None, "hi"), (4, 0, None, "hi"), (None, 0, "user", "hi"), (5, None, "user", "hi"), (4, 300, "user", None)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    got = {(r.conv_id, r.part): (r.n_turns, r.chat) for r in chat.render_chats(turns).collect()}
-    assert set(got) == {(2, 0), (4, 0), (4, 1)}
-    assert got[2, 0] == (4, "\n".join(f"<|im_start|>user\n{t}<|im_end|>" for t in talk))
-    assert got[4, 0] == (1, "<|im_start|>\nhi<|im_end|>") and got[4, 1][0] == 1
+    got = {r.conv_id: (r.n_turns, r.chat) for r in chat.render_chats(turns).collect()}
+    assert got == {2: (4, "\n".join(f"<|im_start|>user\n{t}<|im_end|>" for t in talk)),
+                   4: (2, "<|im_start|>\nhi<|im_end|>\n<|im_start|>user\n<|im_end|>")}
+    long = spark.range(600).selectExpr("7 as conv_id", "id as turn", "'user' as role", "cast(id as string) as text")
+    row = chat.render_chats(long).collect()
+    assert len(row) == 1 and row[0].n_turns == 600
+    assert row[0].chat == "\n".join(f"<|im_start|>user\n{t}<|im_end|>" for t in range(600))
     assert chat.render_chats(turns.where("false")).count() == 0
 
 
@@ -317,7 +365,7 @@ def test_store_keeps_the_mixed_order(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
     stored = corpus_pipeline.write_tokens(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
-    sized = docs.withColumn("tokens", mixing.token_count())
+    sized = docs.withColumn("tokens", mixing.token_count()).withColumn("row_hash", mixing.row_hash())
     dealt = mixing.deal(sized, mixing.plan_passes(sized, max_repeats=2.0)).orderBy("block", "slot")
     assert [r.doc_id for r in stored.orderBy("start").collect()] == [r.doc_id for r in dealt.collect()]
 
