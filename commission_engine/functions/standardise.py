@@ -1,9 +1,4 @@
-"""Standardising a delivered table: names, dates and number types.
-
-Applied in this order: snake-case column names, the event-time text parsed
-into a timestamp when a ``date`` column exists (unreadable text becomes NULL),
-and integer columns widened to doubles so every measure has one type.
-"""
+"""One number type for every measure of a delivered table."""
 
 from __future__ import annotations
 
@@ -11,9 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commission_engine.functions.dates import parse_event_time
-from commission_engine.functions.naming import snake_case_columns
-
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -22,14 +14,3 @@ def widen_integers(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast("double").alias(f.name)
                        if isinstance(f.dataType, INTEGER_TYPES) else F.col(f.name)
                        for f in df.schema.fields])
-
-
-def parse_dates(df: DataFrame, column: str = "date") -> DataFrame:
-    """Replace a text ``date`` column by its parsed timestamp (NULL when unreadable)."""
-    if column not in df.columns:
-        return df
-    return df.withColumn(column, parse_event_time(F.col(column)))
-
-
-def standardise(df: DataFrame) -> DataFrame:
-    return df.transform(snake_case_columns).transform(parse_dates).transform(widen_integers)

@@ -47,6 +47,10 @@ def validate_landing_files(spark, root):
     return landing.validate_landing_files(landing_of(spark, root))
 
 
+def read_landing(spark, root):
+    return landing.read_landing(landing_of(spark, root))
+
+
 def ingest_landing_files(spark, root):
     return landing.ingest_status(landing_of(spark, root))
 
