@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from commission_engine.llm.texts import NOT_ALPHANUMERIC, WordTable, blocks
 
 
-
 def _names() -> Iterator[tuple[str, str]]:
     """Licenses and how short statements name them."""
     yield from [
@@ -72,8 +71,11 @@ def _templates() -> Iterator[tuple[str, str]]:
     for license_id, name in names:
         yield license_id, f"Licensed under {name}."
         yield license_id, f"Released under {name}."
+        yield license_id, f"Distributed under the terms of {name}."
+        yield license_id, f"uses {name}"
     for license_id in dict(names):
         yield license_id, f"{{SPDX-License-Identifier: {license_id}}}"
+        yield license_id, f"{{License: {license_id}}}"
         if license_id.startswith("CC-"):
             kind, version = license_id[3:].rsplit("-", 1)
             yield license_id, f"{{creativecommons.org/licenses/{kind}/{version}}}"
@@ -85,6 +87,7 @@ def _templates() -> Iterator[tuple[str, str]]:
         yield license_id, (f"This program is free software: you can redistribute it and/or modify it {published}, either "
                            f"{{version {version}}} of the License, or (at your option) any later version.")
     yield from NOTICES
+    yield from FULL_TEXTS
 
 
 # License, name and version.
@@ -113,6 +116,18 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+# How the full texts of licenses begin, or what only they say.
+FULL_TEXTS = [
+    ("Apache-2.0", "{Apache License} Version {2.0}, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+     "REPRODUCTION, AND DISTRIBUTION 1. Definitions."),
+    ("MPL-2.0", "{Mozilla Public License} Version {2.0} 1. Definitions 1.1. \"Contributor\" means each individual or legal entity "
+     "that creates, contributes to the creation of, or owns Covered Software."),
+    ("LGPL-3.0", "This version of the {GNU Lesser General Public License} incorporates the terms and conditions of {version 3} of "
+     "the GNU General Public License, supplemented by the additional permissions listed below."),
+    ("GPL-3.0", "The {GNU General Public License} is a free, {copyleft license for software} and other kinds of works."),
+    ("AGPL-3.0", "The {GNU Affero General Public License} is a free, copyleft license for software and other kinds of works, "
+     "specifically designed to ensure cooperation with the community in the case of network server software."),
+]
 TEMPLATES = list(_templates())
 
 _FOUND = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()),

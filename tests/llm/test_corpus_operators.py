@@ -286,6 +286,14 @@ def test_license_notices(spark, docs, nothing):
     ("Licensed under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]),
     ("This is licensed under a Creative Commons Attribution 4.0 International License", ["CC-BY-4.0"]),
     ("SPDX-License-Identifier: LGPL-3.0", ["LGPL-3.0"]),
+    ("This project uses the MIT license", ["MIT"]),
+    ("License: GPL-3.0", ["GPL-3.0"]),
+    ("Distributed under the terms of the BSD license.", ["BSD"]),
+    ("This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU "
+     "General Public License, supplemented by the additional permissions listed below.", ["LGPL-3.0"]),
+    ("Mozilla Public License Version 2.0\n1. Definitions\n1.1. \"Contributor\" means each individual or entity that creates, "
+     "contributes to the creation of, or owns Covered Software.", ["MPL-2.0"]),
+    ("A license says what others may do. The MIT license and the GPL differ in this.", []),
     ("Released under the Foo License", []),
 ])
 def test_licenses_are_told_apart(text, names):
