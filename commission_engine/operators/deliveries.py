@@ -49,7 +49,7 @@ def previous_rows(df: DataFrame, file_col: str = "filename", time_col: str = "la
 def delivery_sizes(df: DataFrame, amount: str | None, file_col: str = "filename",
                    time_col: str = "landed_at") -> DataFrame:
     """One row per delivery (file name, arrival): line count and amount sum."""
-    amount_sum = (F.sum(F.coalesce(F.col(amount), F.lit(0.0))) if amount
+    amount_sum = (F.sum(F.coalesce(F.col(amount), F.lit(0))) if amount
                   else F.lit(None).cast("double"))
     return df.groupBy(file_col, time_col).agg(F.count(F.lit(1)).alias("rows"),
                                               amount_sum.alias("amount"))

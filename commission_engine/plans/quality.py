@@ -7,8 +7,8 @@ Three rule families run after each refresh, before reports are published:
 * accepted values: lineage and flag columns must hold listed values (NULL
   passes).
 
-Each family is one aggregate per table: every rule of a table is counted in a
-single pass, and only counts leave the executors.
+A single pass over a table counts every rule that looks at one row at a time,
+and only counts leave the executors.
 """
 
 from __future__ import annotations
@@ -53,19 +53,31 @@ def _tables(silver: Silver) -> dict[str, DataFrame]:
             "dim_marketing_source": silver.sources, "dim_operator": silver.operators}
 
 
-def _long(counts: DataFrame, table: str, value_name: str) -> DataFrame:
-    """One-row count table -> (table_name, column_name, value) rows."""
-    return (counts.unpivot([], counts.columns, "column_name", value_name)
-            .select(F.lit(table).alias("table_name"), "column_name",
-                    F.col(value_name).cast("long").alias(value_name)))
+def _not_null_rules() -> list[tuple]:
+    return [(t, c, "not_null", F.col(c).isNull()) for t, cols in NOT_NULL_RULES.items() for c in cols]
+
+
+def _accepted_values_rules() -> list[tuple]:
+    return [(t, c, "accepted_values", F.col(c).isNotNull() & ~F.col(c).isin(values))
+            for t, c, values in ACCEPTED_VALUES_RULES]
+
+
+def _count_failures(silver: Silver, rules: list[tuple]) -> DataFrame:
+    """``(table_name, column_name, rule, failures)``; one pass over a table counts all of its rules.
+
+    A rule is (table, column, name, condition that holds for a failing row).
+    """
+    tables, by_table = _tables(silver), {}
+    for table, column, rule, fails in rules:
+        by_table.setdefault(table, []).append(F.struct(
+            F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(fails).alias("failures")))
+    return _union([tables[t].agg(F.array(*counts).alias("counts")).select(F.lit(t).alias("table_name"), F.inline("counts"))
+                   for t, counts in by_table.items()])
 
 
 def cleaned_not_null_check(silver: Silver) -> DataFrame:
-    tables = _tables(silver)
-    parts = [_long(tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]),
-                   t, "nulls")
-             for t, cols in NOT_NULL_RULES.items()]
-    return _union(parts)
+    return _count_failures(silver, _not_null_rules()).select(
+        "table_name", "column_name", F.col("failures").alias("nulls"))
 
 
 def duplicate_key_check(silver: Silver) -> DataFrame:
@@ -80,20 +92,12 @@ def duplicate_key_check(silver: Silver) -> DataFrame:
 
 
 def accepted_values_check(silver: Silver) -> DataFrame:
-    tables = _tables(silver)
-    parts = []
-    for t, c, values in ACCEPTED_VALUES_RULES:
-        bad = F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(values))
-        parts.append(tables[t].agg(bad.cast("long").alias("failures")).select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "failures"))
-    return _union(parts)
+    return _count_failures(silver, _accepted_values_rules()).drop("rule")
 
 
 def quality_report(silver: Silver) -> DataFrame:
     """All rule results in one table: (table, column, rule, failures, passed)."""
-    not_null = cleaned_not_null_check(silver).select(
-        "table_name", "column_name", F.lit("not_null").alias("rule"),
-        F.col("nulls").alias("failures"))
+    counted = _count_failures(silver, _not_null_rules() + _accepted_values_rules())
     rules = silver.feeds.traffic.sparkSession.createDataFrame(
         UNIQUE_RULES, "table_name string, column_name string")
     repeated = duplicate_key_check(silver).groupBy("table_name", "column_name").agg(
@@ -101,10 +105,7 @@ def quality_report(silver: Silver) -> DataFrame:
     unique = rules.join(repeated, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", F.lit("unique").alias("rule"),
         F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
-    accepted = accepted_values_check(silver).select(
-        "table_name", "column_name", F.lit("accepted_values").alias("rule"), "failures")
-    return (not_null.unionByName(unique).unionByName(accepted)
-            .withColumn("passed", F.col("failures") == 0))
+    return counted.unionByName(unique).withColumn("passed", F.col("failures") == 0)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
