@@ -15,6 +15,9 @@ A passage is at most a quarter longer than its template. It can begin at any wor
 of the template, and each one that holds the phrases and enough of the template's
 words is aligned. That rules out nearly everything before the alignment.
 
+An identifier line can name several licenses ("MIT OR Apache-2.0"). Each one that
+AND or OR joins to the first is reported too.
+
 Odd input: null and empty texts hold no notice; repeated notices of a document
 are each reported; an empty table gives an empty result; other columns stay out of
 the result. Case and punctuation don't matter.
@@ -188,6 +191,16 @@ def _best_apart(found: list[tuple]) -> list[tuple]:
     return kept
 
 
+def _hashes(text: str) -> tuple[int, ...]:
+    return tuple(WordTable(pa.array([text], pa.large_string()), NOT_ALPHANUMERIC).hashes.tolist())
+
+
+# Templates of lines that name licenses by identifier, what may follow an identifier, and what joins two.
+IDENTIFIER_LINES = ("{SPDX-License-Identifier:", "{License:")
+_SUFFIXES = [_hashes("or later"), _hashes("only")]
+_JOINS = [_hashes("or"), _hashes("and")]
+
+
 class NoticeFinder:
     """Templates prepared for searching many texts."""
 
@@ -202,6 +215,9 @@ class NoticeFinder:
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *self.words]))
         self.hint = np.zeros(1 << 20, dtype=bool)
         self.hint[self.vocabulary >> np.uint64(44)] = True
+        self.identifiers = {_hashes(name.lower()): name for name in dict.fromkeys(self.names)}
+        self.longest = max(map(len, self.identifiers), default=0)
+        self.lists = [text.startswith(IDENTIFIER_LINES) for _, text in templates]
         self.codes = [np.searchsorted(self.vocabulary, w) for w in self.words]
         self.coverage = coverage
 
@@ -224,6 +240,22 @@ class NoticeFinder:
                         self._search_one(t, words, place[belongs[code]], stands, out, base)
         return [_best_apart(found) for found in out]
 
+    def _joined(self, hashes: np.ndarray, at: int, end: int) -> Iterator[tuple[str, int, int]]:
+        """Licenses, with first and last word, that AND and OR join to the identifier that ends before ``at``."""
+        def follows(size: int) -> tuple:
+            return tuple(hashes[at:min(at + size, end)].tolist())
+
+        while True:
+            at += next((len(s) for s in _SUFFIXES if follows(len(s)) == s), 0)
+            if follows(1) not in _JOINS:
+                return
+            at += 1
+            name = next((w for w in map(follows, range(self.longest, 0, -1)) if w in self.identifiers), None)
+            if name is None:
+                return
+            yield self.identifiers[name], at, at + len(name) - 1
+            at += len(name)
+
     def _stands(self, phrase: np.ndarray, place: np.ndarray, code: np.ndarray, words: WordTable) -> np.ndarray:
         """Where the words of ``phrase`` follow each other, in order."""
         at = place[code == phrase[0]]
@@ -264,6 +296,9 @@ class NoticeFinder:
                 row = int(np.searchsorted(words.first, begin, "right")) - 1
                 offset = int(words.first[row])
                 out[base + row].append((self.names[t], len(pairs) / len(template), one[0] - offset, one[1] - offset, len(pairs)))
+                if self.lists[t]:
+                    out[base + row] += [(name, 1.0, a - offset, b - offset, b - a + 1) for name, a, b in
+                                        self._joined(words.hashes, one[1] + 1, int(words.first[row + 1]))]
 
 
 def find_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, coverage: float = 0.8) -> DataFrame:

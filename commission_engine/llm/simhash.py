@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commission_engine.llm.clusters import group_nodes
+from commission_engine.operators.components import group_nodes
 from commission_engine.session import durable_dir
 
 BITS = 64

@@ -140,8 +140,15 @@ def cut_strings(texts: pa.Array, places: pa.Array, length: int) -> pa.Array:
 def count_bucket_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Stretches of windows that occur twice in a bucket; rows come sorted by ``key``.
 
-    Buckets are put together until they fill a chunk. A bucket is never split.
+    Buckets are put together until they fill a chunk. A bucket is never split. Rows
+    that repeat id and text send the same strings, of which a full chunk keeps one.
     """
+    def once(rows: pa.Table) -> pa.Table:
+        place = np.stack([rows.column(c).to_numpy().astype(np.int64) for c in ("key", "row", "start")])
+        order = np.lexsort(place)
+        new = np.append(True, (np.diff(place[:, order]) != 0).any(axis=0))
+        return rows if new.all() else rows.take(np.sort(order[new]))
+
     def repeated(rows: pa.Table) -> pa.RecordBatch:
         packed = rows.column("packed").combine_chunks().cast(pa.large_string())
         words = WordTable(packed)
@@ -160,6 +167,7 @@ def count_bucket_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iter
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
         if held.nbytes >= _CHUNK_BYTES:
+            held = once(held)
             keys = held.column("key").to_numpy()
             done = int(np.searchsorted(keys, keys[-1]))  # the last bucket may go on
             if done:
@@ -224,7 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     named = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     texts = named.select("row", "text")
     spans = (repeated_windows(texts, length).groupBy("row")
-             .agg(F.collect_list(F.struct("start", "n")).alias("spans")))
+             .agg(F.collect_set(F.struct("start", "n")).alias("spans")))
     strip = F.arrow_udf(lambda t, s: strip_text(t, s, length),
                         "struct<n_words:long,n_removed:long,kept_sha256:string,kept:string>").asNondeterministic()
     return (named.join(spans, "row", "left").select("doc_id", strip("text", "spans").alias("k"))

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from commission_engine.llm import (chat, clusters, decontamination, language, licenses, mixing, quality_rules,
+from commission_engine.llm import (chat, decontamination, language, licenses, mixing, quality_rules,
                                    simhash, substrings, token_store, weak_labels)
+from commission_engine.operators.components import group_nodes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, kept string, tokens string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -105,7 +106,7 @@ def test_fingerprints_are_linked_exactly(spark, radius):
             values.add(value)
     signed = sorted(v - (1 << 64) if v >> 63 else v for v in values)
     links = simhash._links(spark.createDataFrame([(v,) for v in signed], "fp long"), radius) if radius else None
-    groups = {r.node: r.root for r in clusters.group_nodes(links).collect()} if radius else {}
+    groups = {r.node: r.root for r in group_nodes(links).collect()} if radius else {}
     parent = {v: v for v in signed}
     changed = True
     while changed:
@@ -227,6 +228,18 @@ def test_repeated_passages(docs, nothing, monkeypatch, most):
     assert substrings.remove_repeats(nothing, length).count() == 0
 
 
+@pytest.mark.parametrize("chunk", [1, 10_000])
+def test_equal_rows_share_their_passages(spark, monkeypatch, chunk):
+    monkeypatch.setattr(substrings, "_CHUNK_BYTES", chunk)
+    rng = random.Random(8)
+    words = _words(rng, 300)
+    other = " ".join(_words(rng, 20) + words[100:140] + _words(rng, 20))
+    rows = [(None, " ".join(words))] * 300 + [(1, other), (2, " ".join(_words(rng, 50)))]
+    equal = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.n_words, r.n_removed) for r in substrings.remove_repeats(equal, 12).collect())
+    assert got == {(None, 300, 300): 300, (1, 80, 40): 1, (2, 50, 0): 1}
+
+
 @pytest.mark.parametrize("bits", [1, 8])
 def test_planes_round_trip(bits):
     ids = np.random.default_rng(3).integers(0, 50_000, 150_001).astype(np.uint32)
@@ -286,6 +299,10 @@ def test_license_notices(spark, docs, nothing):
     ("Licensed under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]),
     ("This is licensed under a Creative Commons Attribution 4.0 International License", ["CC-BY-4.0"]),
     ("SPDX-License-Identifier: LGPL-3.0", ["LGPL-3.0"]),
+    ("SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+    ("SPDX-License-Identifier: (GPL-2.0-or-later OR CC-BY-NC-SA-4.0) AND BSD-3-Clause\nand more",
+     ["GPL-2.0", "CC-BY-NC-SA-4.0", "BSD-3-Clause"]),
+    ("License: MIT or write to us", ["MIT"]),
     ("This project uses the MIT license", ["MIT"]),
     ("License: GPL-3.0", ["GPL-3.0"]),
     ("Distributed under the terms of the BSD license.", ["BSD"]),
