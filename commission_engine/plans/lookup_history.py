@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from commission_engine.feeds import LOOKUP_FEEDS, Feed
 from commission_engine.functions.keys import delivery_id
+from commission_engine.functions.money import as_double
 from commission_engine.operators.deliveries import current_rows
+from commission_engine.plans import reports
+from commission_engine.plans.cleaned import DEAL_COMMENT_TERMS_SQL, deal_terms_of
+from commission_engine.plans.star import Silver
 from commission_engine.sources import sinks
 from commission_engine.sources.tables import FeedTables
 
@@ -48,6 +52,27 @@ def deal_terms_history(feeds: FeedTables) -> DataFrame:
         F.when(~F.bool_or(F.col("end").isNull()), F.max("end")).alias("valid_to")).drop("period")
 
 
+def deal_period_commission(silver: Silver) -> DataFrame:
+    """What each deal cost while it was in force.
+
+    Tracked events are priced under the terms of their source that were valid at their
+    own time, once under each if there are several, and by raw earnings if there are
+    none. A deal delivered later never changes the price of earlier events. Events are
+    summed per source and time before they meet the periods.
+    """
+    periods = deal_terms_history(silver.feeds).select(
+        F.col("marketing_source").alias("deal_source"), "deal", "comments", "valid_from", "valid_to",
+        F.col("deal").alias("deal_type"), *deal_terms_of())
+    totals = reports.tracked_totals(silver.fact, ["event_time"])
+    in_force = (F.col("event_time") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("event_time") < F.col("valid_to")))
+    priced = totals.join(periods, (F.col("marketing_source") == F.col("deal_source")) & in_force, "left")
+    return (priced.withColumn("commission", reports.total_commission())
+            .groupBy("marketing_source", "deal", "comments", "valid_from", "valid_to")
+            .agg(F.sum("n_rows").alias("events"), as_double(F.sum("sum_raw")).alias("raw_earnings"),
+                 as_double(F.sum("commission")).alias("commission")))
+
+
 def delivery_changes(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per delivery: its lines, those with a missing value, and what it added and removed.
 
@@ -139,3 +164,23 @@ FROM (SELECT filename, landed_at, count(*) AS lines,
 
 
 LOAD_LOOKUP_DELIVERIES_SQL = " UNION ALL ".join(_changes_sql(feed) for feed in LOOKUP_FEEDS)
+
+DEAL_PERIOD_COMMISSION_SQL = f"""WITH {reports.REPORT_SQL},
+terms AS (
+  SELECT p.*, t.add_amount, t.has_plus_clicks, t.clicks_multiplier
+  FROM ({DEAL_TERMS_HISTORY_SQL}) p
+  JOIN ({DEAL_COMMENT_TERMS_SQL}) t ON p.comments IS NOT DISTINCT FROM t.comments),
+priced AS (
+  SELECT s.marketing_source, t.deal, t.comments, t.valid_from, t.valid_to,
+         CAST(f.raw_earnings AS DECIMAL(18,4)) AS raw,
+         CASE WHEN coalesce(t.deal, 'FIXED 0') = 'FIXED 0' THEN 0
+              WHEN t.has_plus_clicks THEN t.add_amount + CAST(f.clicks AS DECIMAL(18,4)) * t.clicks_multiplier
+              ELSE t.add_amount END AS extra
+  FROM fact f JOIN (SELECT DISTINCT marketing_source_id, marketing_source FROM dim_marketing_source) s
+    ON f.marketing_source_id = s.marketing_source_id
+  LEFT JOIN terms t ON t.marketing_source = s.marketing_source AND f.event_time >= t.valid_from
+    AND (t.valid_to IS NULL OR f.event_time < t.valid_to)
+  WHERE f.source <> 'scrapers')
+SELECT marketing_source, deal, comments, valid_from, valid_to, count(*) AS events,
+       CAST(sum(raw) AS DOUBLE) AS raw_earnings, CAST(sum(raw + extra) AS DOUBLE) AS commission
+FROM priced GROUP BY ALL"""

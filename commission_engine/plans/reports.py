@@ -57,16 +57,19 @@ def price_totals(totals: DataFrame, deal_lookup: DataFrame) -> DataFrame:
     otherwise raw + (rows with raw earnings) x add amount. ``deal_lookup`` is
     the small deal lookup keyed by source id (``Silver.deal_lookup``).
     """
-    j = totals.join(deal_lookup, "marketing_source_id", "left")
+    return totals.join(deal_lookup, "marketing_source_id", "left").withColumn("commission", total_commission())
+
+
+def total_commission() -> Column:
+    """Commission of a row that holds a total and the terms it is priced under, null if there are none."""
     zero = F.lit(0).cast(MONEY)
     add = money("add_amount")
     deal_type = F.coalesce(F.col("deal_type"), F.lit(FIXED_DEAL))
-    commission = (F.when(deal_type == FIXED_DEAL, F.col("sum_raw"))
-                  .when(F.col("has_plus_clicks"),
-                        F.coalesce("sum_raw", zero) + F.col("n_rows") * F.coalesce(add, zero)
-                        + F.col("sum_clicks") * F.coalesce("clicks_multiplier", F.lit(0)))
-                  .otherwise(F.col("sum_raw") + F.col("n_raw") * add))
-    return j.withColumn("commission", commission)
+    return (F.when(deal_type == FIXED_DEAL, F.col("sum_raw"))
+            .when(F.col("has_plus_clicks"),
+                  F.coalesce("sum_raw", zero) + F.col("n_rows") * F.coalesce(add, zero)
+                  + F.col("sum_clicks") * F.coalesce("clicks_multiplier", F.lit(0)))
+            .otherwise(F.col("sum_raw") + F.col("n_raw") * add))
 
 
 def event_commission(fact_numbered: DataFrame, sources: DataFrame) -> DataFrame:

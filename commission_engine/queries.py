@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commission_engine.plans import (analytics, attribution, cleaned, graphs, jobs, lookup_history,
+from commission_engine.plans import (analytics, attribution, cleaned, file_audit, graphs, jobs, lookup_history,
                                      monitoring, month_close, quality, quarantine, reports, restatement)
 from commission_engine.session import durable_dir
 from commission_engine.plans.star import Silver
@@ -338,6 +338,18 @@ def deal_terms_history(spark, root):
     return lookup_history.deal_terms_history(load_feeds(spark, root))
 
 
+def deal_period_commission(spark, root):
+    return lookup_history.deal_period_commission(silver_of(spark, root))
+
+
+def trace_file_earnings(spark, root):
+    return file_audit.trace_file_earnings(silver_of(spark, root))
+
+
+def renamed_redeliveries(spark, root):
+    return file_audit.renamed_redeliveries(load_feeds(spark, root))
+
+
 def load_lookup_deliveries(spark, root, warehouse=None):
     """Store the current deals and mappings; return what each delivery changed."""
     return lookup_history.load_lookup_deliveries(load_feeds(spark, root), warehouse or _warehouse(spark, "lookups"))
