@@ -44,6 +44,9 @@ DIMENSIONS = {"dim_country": ("countries", "country_id"),
               "dim_marketing_source": ("sources", "marketing_source_id"),
               "dim_operator": ("operators", "operator_id")}
 
+ARCHIVE_SCHEMA = ("text_id long, file_id long, path string, feed string, landed_at timestamp_ntz, "
+                  "archived_at timestamp_ntz, body string")
+
 
 def event_day() -> Column:
     """Partition of an event; events without a date share a day before all others."""
@@ -88,14 +91,12 @@ class Warehouse:
         if handled is not None:
             files = files.join(handled.select("delivery"), "delivery", "left_anti")
         status = ingest_status(files.drop("source_id", "delivery")).checkpoint(eager=True)
-        for feed in [row.feed for row in status.select("feed").distinct().collect()]:
-            lines = loaded_lines(files.drop("source_id", "delivery"), feed, self.run_ts, status)
-            sinks.replace_by_key(lines.withColumn("delivery", delivery),
-                                 self.path("bronze", FEEDS_BY_NAME[feed].table), "delivery")
+        self._store_lines(files.drop("source_id", "delivery"), status)
         if not status.isEmpty():
             known = status.join(files.select("file_id", "landed_at", "path", "body", "delivery"), "file_id")
             texts = known.where("status = 'loaded'").select(
-                F.xxhash64("file_id", "path", "landed_at").alias("text_id"), "path", "feed", "landed_at", "body")
+                F.xxhash64("file_id", "path", "landed_at").alias("text_id"), "file_id", "path", "feed", "landed_at",
+                F.lit(self.run_ts).cast("timestamp_ntz").alias("archived_at"), "body")
             sinks.insert_new_keys(self.spark, texts, self.path("archive"), "text_id")
             arrived = (known.groupBy("delivery", "feed", "filename", "landed_at")
                        .agg(F.max(F.col("status") == "loaded").alias("loaded")))
@@ -103,6 +104,31 @@ class Warehouse:
         self.__dict__.pop("lines", None)
         return status
 
+    def _store_lines(self, files: DataFrame, status: DataFrame) -> None:
+        """Store the lines of those ``files`` that ``status`` calls loaded, each delivery in place of its old lines."""
+        for feed in [row.feed for row in status.select("feed").distinct().collect()]:
+            lines = loaded_lines(files, feed, self.run_ts, status)
+            sinks.replace_by_key(lines.withColumn("delivery", F.xxhash64("source_id", "landed_at")),
+                                 self.path("bronze", FEEDS_BY_NAME[feed].table), "delivery")
+
+    def archive(self) -> DataFrame:
+        """Texts of all files loaded so far, as landing rows with the time of archiving."""
+        stored = sinks.read_table(self.spark, self.path("archive"), ARCHIVE_SCHEMA)
+        return self.spark.createDataFrame([], ARCHIVE_SCHEMA) if stored is None else stored
+
+    def restore(self) -> DataFrame:
+        """Write the stored lines anew from the archive alone; return the status of each archived file.
+
+        Brings back lost or damaged line tables. Lines that are still there are replaced
+        by the same ones, so that a restore can be repeated.
+        """
+        durable_dir(self.spark)
+        files = self.archive()
+        status = ingest_status(files).checkpoint(eager=True)
+        self._store_lines(files, status)
+        self.__dict__.pop("lines", None)
+        return status
+
     @cached_property
     def lines(self) -> FeedTables:
         """Delivered lines, those ingested here included."""

@@ -421,3 +421,9 @@ def load_landing_and_report(spark, root, warehouse=None, run_ts=None):
     """Load all waiting files; return what changed in the combined daily report."""
     return jobs.load_landing_and_report(spark, load_feeds(spark, root), landing_of(spark, root),
                                         warehouse or _warehouse(spark, "load-run"), run_ts or jobs.current_time())
+
+
+def rebuild_from_archive(spark, root, warehouse=None, run_ts=None):
+    """Load and archive the waiting event files, restore their lines from the archive; list the archive."""
+    return jobs.rebuild_from_archive(spark, load_feeds(spark, root), landing_of(spark, root),
+                                     warehouse or _warehouse(spark, "archive-run"), run_ts or jobs.current_time())
