@@ -145,7 +145,7 @@ def daily_commission_forecast(daily: DataFrame, traffic: DataFrame, horizon: int
 def source_operator_daily_commission(silver: Silver) -> DataFrame:
     """Tracked commission per source, operator and day, not floored."""
     priced = reports.price_totals(
-        reports.tracked_totals(silver.fact, ["operator_id", "event_date"]), silver.deal_lookup)
+        reports.tracked_totals(silver.fact_events, ["operator_id", "event_date"]), silver.deal_lookup)
     names = silver.operator_rows.distinct()
     j = priced.join(names, "operator_id", "left")
     g = j.groupBy("marketing_source", "operator", "event_date").agg(
@@ -156,10 +156,10 @@ def source_operator_daily_commission(silver: Silver) -> DataFrame:
 
 def operator_country_monthly(silver: Silver) -> DataFrame:
     """Tracked commission per operator, country and calendar month, not floored."""
-    fact = (silver.fact.where(F.col("operator_id").isNotNull() & F.col("event_date").isNotNull())
-            .withColumns({"year": F.year("event_date"), "month": F.month("event_date")}))
+    events = (silver.fact_events.where(F.col("operator_id").isNotNull() & F.col("event_date").isNotNull())
+              .withColumns({"year": F.year("event_date"), "month": F.month("event_date")}))
     priced = reports.price_totals(
-        reports.tracked_totals(fact, ["operator_id", "country_id", "year", "month"]),
+        reports.tracked_totals(events, ["operator_id", "country_id", "year", "month"]),
         silver.deal_lookup)
     names = silver.operator_rows.distinct()
     countries = silver.countries.select("country_id", "country_code")

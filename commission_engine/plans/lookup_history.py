@@ -63,7 +63,7 @@ def deal_period_commission(silver: Silver) -> DataFrame:
     periods = deal_terms_history(silver.feeds).select(
         F.col("marketing_source").alias("deal_source"), "deal", "comments", "valid_from", "valid_to",
         F.col("deal").alias("deal_type"), *deal_terms_of())
-    totals = reports.tracked_totals(silver.fact, ["event_time"])
+    totals = reports.tracked_totals(silver.fact_events, ["event_time"])
     in_force = (F.col("event_time") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("event_time") < F.col("valid_to")))
     priced = totals.join(periods, (F.col("marketing_source") == F.col("deal_source")) & in_force, "left")

@@ -5,7 +5,9 @@ each deal of its marketing source. Pricing is linear in a row's raw earnings
 and clicks, so the reports first sum the fact per (source id, report key) and
 price the sums: the fact is reduced to one row per source and key before it
 meets the deal dimension, and the result equals pricing every row (decimal
-arithmetic is exact). ``event_commission`` keeps the per-row form.
+arithmetic is exact). ``event_commission`` keeps the per-row form. Fact rows
+that differ in their clicks only are read as one event with a list of click
+counts, and sums count them all.
 
 Scraped commission is day over day: per key and day, today's scraped total
 minus the previous calendar day's raw earnings (0 when the key has no scraped
@@ -27,6 +29,8 @@ from commission_engine.operators.previous_day import with_previous_day
 from commission_engine.plans.star import STAR_SQL, Silver
 
 SCRAPED_SOURCE = "scrapers"
+# Type of a sum of money.
+MONEY_SUM = "decimal(28,4)"
 
 
 # ---------------------------------------------------------------- tracked
@@ -35,17 +39,29 @@ def tracked_rows(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("source") != SCRAPED_SOURCE)
 
 
-def tracked_totals(fact: DataFrame, keys: list[Column | str]) -> DataFrame:
-    """Sums of tracked fact rows per marketing source and ``keys``.
+def fact_rows() -> Column:
+    """Fact rows that an event stands for: one per click count."""
+    return F.size("click_counts")
+
+
+def sum_over_rows(amount: str) -> Column:
+    """Sum of a money column over all fact rows of the events."""
+    return F.sum(money(amount) * fact_rows()).cast(MONEY_SUM)
+
+
+def tracked_totals(events: DataFrame, keys: list[Column | str]) -> DataFrame:
+    """Sums of tracked fact rows per marketing source and ``keys``, read from the fact's events.
 
     Rows without a source id have no dimension row and are left out.
     """
-    raw, clicks = money("raw_earnings"), money("clicks")
-    return (tracked_rows(fact).where(F.col("marketing_source_id").isNotNull())
+    clicks = F.aggregate("click_counts", F.lit(0).cast(MONEY_SUM),
+                         lambda total, c: (total + F.coalesce(money(c), F.lit(0).cast(MONEY))).cast(MONEY_SUM))
+    return (tracked_rows(events).where(F.col("marketing_source_id").isNotNull())
             .groupBy("marketing_source_id", "marketing_source", *keys)
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count(raw).alias("n_raw"),
-                 F.sum(raw).alias("sum_raw"),
-                 F.sum(F.coalesce(clicks, F.lit(0).cast(MONEY))).alias("sum_clicks")))
+            .agg(F.sum(fact_rows()).alias("n_rows"),
+                 F.sum(F.when(money("raw_earnings").isNotNull(), fact_rows()).otherwise(0)).alias("n_raw"),
+                 sum_over_rows("raw_earnings").alias("sum_raw"),
+                 F.sum(clicks).cast(MONEY_SUM).alias("sum_clicks")))
 
 
 def price_totals(totals: DataFrame, deal_lookup: DataFrame) -> DataFrame:
@@ -89,7 +105,7 @@ def in_calendar(silver: Silver, date_col: str = "event_date") -> Column:
 
 def tracked_source_daily(silver: Silver) -> DataFrame:
     """Tracked commission per marketing source and day, floored at zero."""
-    priced = price_totals(tracked_totals(silver.fact, ["event_date"]), silver.deal_lookup)
+    priced = price_totals(tracked_totals(silver.fact_events, ["event_date"]), silver.deal_lookup)
     daily = priced.groupBy("marketing_source", "event_date").agg(
         F.sum("commission").alias("total"))
     return daily.select("marketing_source", F.col("event_date").alias("date"),
@@ -106,7 +122,7 @@ def tracked_source_daily_by_country(silver: Silver) -> DataFrame:
     source and day need not add up to the flagship's floored total.
     """
     keys = ["country_id", "event_date"]
-    priced = price_totals(tracked_totals(silver.fact, keys), silver.deal_lookup)
+    priced = price_totals(tracked_totals(silver.fact_events, keys), silver.deal_lookup)
     daily = priced.groupBy("marketing_source", *keys).agg(F.sum("commission").alias("total"))
     named = daily.join(silver.countries, "country_id", "left")
     return named.select("marketing_source", "country_code", F.col("event_date").alias("date"),
@@ -120,9 +136,9 @@ def _operator_names(silver: Silver, once: bool) -> DataFrame:
 
 def _tracked_by_operator(silver: Silver, keys: dict[str, Column]) -> DataFrame:
     """Tracked commission per operator id and ``keys``, calendar days only."""
-    fact = (silver.fact.where(F.col("operator_id").isNotNull() & in_calendar(silver))
-            .withColumns(keys))
-    priced = price_totals(tracked_totals(fact, ["operator_id", *keys]), silver.deal_lookup)
+    events = (silver.fact_events.where(F.col("operator_id").isNotNull() & in_calendar(silver))
+              .withColumns(keys))
+    priced = price_totals(tracked_totals(events, ["operator_id", *keys]), silver.deal_lookup)
     return priced.groupBy("operator_id", *keys).agg(F.sum("commission").alias("total"))
 
 
@@ -161,13 +177,12 @@ def scraped_daily_detail(silver: Silver, key: str) -> DataFrame:
     span = silver.fact_date_span()
     first_day, last_day = span.getField("first_day"), span.getField("last_day")
     names = ["marketing_source"] if key == "marketing_source_id" else []
-    daily = (silver.fact
+    daily = (silver.fact_events
              .where((F.col("source") == SCRAPED_SOURCE) & F.col(key).isNotNull()
                     & in_calendar(silver)
                     & F.col("event_date").between(first_day, last_day))
              .groupBy(key, *names, "event_date")
-             .agg(F.sum(money("total_earnings")).alias("t"),
-                  F.sum(money("raw_earnings")).alias("r")))
+             .agg(sum_over_rows("total_earnings").alias("t"), sum_over_rows("raw_earnings").alias("r")))
     return with_previous_day(daily, key, "event_date", ["t", "r"])
 
 
