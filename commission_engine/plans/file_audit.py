@@ -11,7 +11,7 @@ from commission_engine.feeds import EVENT_FEEDS, MANUAL, ROUTY, Feed
 from commission_engine.functions.money import as_double, money
 from commission_engine.operators.deliveries import current_rows
 from commission_engine.plans.cleaned import sql_current
-from commission_engine.plans.reports import REPORT_SQL, tracked_rows
+from commission_engine.plans.reports import MONEY_SUM, REPORT_SQL, fact_rows, sum_over_rows, tracked_rows
 from commission_engine.plans.star import Silver
 from commission_engine.session import durable_dir
 from commission_engine.sources.tables import FeedTables
@@ -24,6 +24,25 @@ def _per_file(rows: DataFrame, *more_keys: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(money("raw_earnings")), F.lit(0)).alias("raw"))
 
 
+def _enriched_per_file(silver: Silver) -> DataFrame:
+    """Rows and raw earnings of each tracked file once clicks are attached.
+
+    A traffic row becomes one row for each brand of its source, and one more for each
+    further click row of a brand at its time. These are counted, not built.
+    """
+    mapped = (silver.brand_mapping.where(F.col("marketing_source").isNotNull())
+              .groupBy("marketing_source", "voluum_brand").agg(F.count(F.lit(1)).alias("copies")))
+    brands = mapped.groupBy("marketing_source").agg(F.sum("copies").alias("brands"))
+    clicks = silver.clicks.groupBy("voluum_brand", "event_time").agg(F.count(F.lit(1)).alias("found"))
+    further = (mapped.join(clicks, "voluum_brand").groupBy("marketing_source", "event_time")
+               .agg(F.sum(F.col("copies") * (F.col("found") - 1)).alias("further")))
+    times = F.coalesce("brands", F.lit(1)) + F.coalesce("further", F.lit(0))
+    return (_per_file(silver.tracked_traffic, "marketing_source", "event_time")
+            .join(brands, "marketing_source", "left").join(further, ["marketing_source", "event_time"], "left")
+            .groupBy("source", "filename").agg(F.sum(F.col("rows") * times).alias("rows"),
+                                               F.sum(F.col("raw") * times).cast(MONEY_SUM).alias("raw")))
+
+
 def trace_file_earnings(silver: Silver) -> DataFrame:
     """Rows and raw earnings of each tracked file at every stage from delivery to pricing.
 
@@ -42,10 +61,12 @@ def trace_file_earnings(silver: Silver) -> DataFrame:
         return F.struct(F.lit(name).alias("stage"), (F.col("rows") * factor).alias("rows"),
                         (F.col("raw") * factor).alias("raw"))
 
-    fact = (_per_file(tracked_rows(silver.fact), "marketing_source_id").join(deals, "marketing_source_id", "left")
+    events = tracked_rows(silver.fact_events).groupBy("source", "filename", "marketing_source_id").agg(
+        F.sum(fact_rows()).alias("rows"), F.coalesce(sum_over_rows("raw_earnings"), F.lit(0)).alias("raw"))
+    fact = (events.join(deals, "marketing_source_id", "left")
             .select("source", "filename", F.inline(F.array(stage("fact", F.lit(1).cast("long")), stage("priced", times)))))
     parts = [(delivered, "delivered"), (_per_file(silver.tracked_traffic), "cleaned"),
-             (_per_file(tracked_rows(silver.enriched)), "enriched")]
+             (_enriched_per_file(silver), "enriched")]
     none = F.lit(0).cast("long")
     spine = delivered.select("source", "filename", F.explode(F.array(*map(F.lit, STAGES))).alias("stage"),
                              none.alias("rows"), none.alias("raw"))
