@@ -212,15 +212,18 @@ class Warehouse:
         changes.select("change").distinct().write.mode("append").parquet(self.path("changes", f"applied_{table}"))
 
     def store_fact(self) -> None:
-        """Rebuild the fact for the days noted since it was last stored."""
-        changes = self.pending("fact_traffic")
+        """Rebuild the fact for the days noted since it was last stored.
+
+        Rows that differ in their clicks only are stored as one event with a list of counts.
+        """
+        changes = self.pending("fact_events")
         if changes is None:
             return
         days = changes.where("event_day is not null").select("event_day").distinct()
-        fact = (self._cleaned(days).fact.withColumn("event_day", event_day())
+        fact = (self._cleaned(days).fact_events.withColumn("event_day", event_day())
                 .withColumn("loaded_at", F.lit(self.run_ts).cast("timestamp_ntz")))
         sinks.replace_keys(fact, days, self.path("silver", "fact_traffic"), "event_day")
-        self.settle("fact_traffic", changes)
+        self.settle("fact_events", changes)
 
     def store_dimensions(self) -> None:
         """Renew the dimension rows of every key that occurs on changed days."""
@@ -252,7 +255,7 @@ class Warehouse:
         silver = self._cleaned()
         fact = sinks.read_rows(self.spark, self.path("silver", "fact_traffic"))
         if fact is not None:
-            silver.fact = fact
+            silver.fact_events = fact
         return silver
 
     def silver_around(self, days: DataFrame) -> Silver:
@@ -260,8 +263,8 @@ class Warehouse:
         before = days.select(F.date_sub("event_day", 1).alias("event_day"))
         silver = self._cleaned()
         fact = sinks.read_rows(self.spark, self.path("silver", "fact_traffic"))
-        silver.fact = fact.join(days.unionByName(before).distinct(), "event_day", "left_semi")
-        silver.all_traffic = silver.fact  # which the first and last day are read from
+        silver.fact_events = fact.join(days.unionByName(before).distinct(), "event_day", "left_semi")
+        silver.all_traffic = silver.fact_events  # which the first and last day are read from
         return silver
 
     def refresh(self, feeds: tuple[str, ...]) -> Silver:
