@@ -71,6 +71,15 @@ def _median(sorted_values):
     return F.when(n > 0, (lo + hi) / 2)
 
 
+def _with_sorted(df: DataFrame, values, name: str) -> DataFrame:
+    """Add the list ``values`` in ascending order.
+
+    As the only entry of an exploded list it is sorted once per row. A plain column would
+    be sorted again wherever it is used, for every element of the other list too.
+    """
+    return df.select("*", F.explode(F.array(F.sort_array(values))).alias(name))
+
+
 def commission_outlier_days(daily: DataFrame, days: int = 28, min_days: int = 14,
                             threshold: float = 5.0) -> DataFrame:
     """Source-days far from the median of the source's previous four weeks.
@@ -82,10 +91,10 @@ def commission_outlier_days(daily: DataFrame, days: int = 28, min_days: int = 14
     ``days`` values.
     """
     w = Window.partitionBy("marketing_source").orderBy(_day_number()).rangeBetween(-days, -1)
-    base = daily.withColumn("_b", F.array_sort(F.collect_list("total_commission").over(w)))
-    base = base.where(F.size("_b") >= min_days).withColumn("baseline_median", _median(F.col("_b")))
-    dev = F.array_sort(F.transform("_b", lambda v: F.abs(v - F.col("baseline_median"))))
-    base = base.withColumn("mad", _median(dev))
+    listed = daily.withColumn("_b", F.collect_list("total_commission").over(w)).where(F.size("_b") >= min_days)
+    base = _with_sorted(listed, F.col("_b"), "_sorted").withColumn("baseline_median", _median(F.col("_sorted")))
+    deviations = F.transform("_sorted", lambda v: F.abs(v - F.col("baseline_median")))
+    base = _with_sorted(base, deviations, "_dev").withColumn("mad", _median(F.col("_dev")))
     flagged = base.where((F.col("mad") > 0) & (F.abs(F.col("total_commission") - F.col("baseline_median"))
                                                > threshold * F.col("mad")))
     return flagged.select("marketing_source", "date", "total_commission", "baseline_median", "mad")
