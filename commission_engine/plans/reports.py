@@ -88,11 +88,15 @@ def total_commission() -> Column:
             .otherwise(F.col("sum_raw") + F.col("n_raw") * add))
 
 
-def event_commission(fact_numbered: DataFrame, sources: DataFrame) -> DataFrame:
-    """Commission of each tracked fact row under each deal row of its source."""
-    dims = sources.select("marketing_source_id", "marketing_source", "deal_type", "add_amount",
-                          "has_plus_clicks", "clicks_multiplier")
-    j = tracked_rows(fact_numbered).join(dims, "marketing_source_id")
+def event_commission(silver: Silver) -> DataFrame:
+    """Commission of each tracked fact row under each deal row of its source.
+
+    Fact rows are many more than events, so they are never shuffled: they meet the
+    small deal lookup where they are, and carry their source's name along.
+    """
+    rows = tracked_rows(silver.numbered_fact("marketing_source")).where(F.col("marketing_source_id").isNotNull())
+    j = rows.join(F.broadcast(silver.deal_lookup), "marketing_source_id", "left").withColumn(
+        "deal_type", F.coalesce("deal_type", F.lit(FIXED_DEAL)))
     c = row_commission(F.col("raw_earnings"), F.col("clicks"), F.col("deal_type"),
                        F.col("add_amount"), F.col("has_plus_clicks"), F.col("clicks_multiplier"))
     return j.select("traffic_event_id", "marketing_source", "deal_type",

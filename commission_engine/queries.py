@@ -124,8 +124,7 @@ def fact_traffic(spark, root):
 
 
 def event_commission(spark, root):
-    s = silver_of(spark, root)
-    return reports.event_commission(s.numbered_fact(), s.sources)
+    return reports.event_commission(silver_of(spark, root))
 
 
 # ------------------------------------------------------------- reports

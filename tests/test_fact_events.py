@@ -43,3 +43,15 @@ def test_enriched_rows_are_counted(spark):
     stages = {r.stage: (r.rows, r.raw_earnings) for r in trace_file_earnings(silver).collect()}
     assert stages["enriched"] == (silver.enriched.count(), 6.0 * 4) == (16, 24.0)
     assert stages["fact"] == (16, 24.0)
+
+
+def test_fact_rows_are_priced_without_a_shuffle(spark):
+    priced = reports.event_commission(_silver(spark, 4, 3))
+    # Raw earnings plus 5 plus twice the clicks, which are 0 to 3.
+    assert sorted((r.marketing_source, r.commission) for r in priced.collect()) == sorted(
+        ("src", float(i + 5 + 2 * clicks)) for i in range(4) for clicks in range(4))
+    plan = priced._jdf.queryExecution().executedPlan().toString()
+    # The plan prints each step before what feeds it.
+    assert "Exchange" in plan and "posexplode" in plan
+    above = plan.split("Generate posexplode")[0]
+    assert "Exchange hashpartitioning" not in above and "SortMergeJoin" not in above
