@@ -35,7 +35,10 @@ def _closed_events(rows: DataFrame, names: list[str], last_month: Column, closin
     order = Window.partitionBy("filename").orderBy("landed_at")
     next_at = rows.select("filename", "landed_at").distinct().withColumn("next_at", F.lead("landed_at").over(order))
     month = F.to_date(F.date_trunc("month", event_time_of_lines()))
-    counted = (rows.join(next_at, ["filename", "landed_at"]).withColumn("month", month)
+    # As the only entry of an exploded list, the month is read from the texts once per row.
+    # A plain column would be read again in every condition and name below.
+    dated = rows.select("*", F.explode(F.array(month)).alias("month"))
+    counted = (dated.join(next_at, ["filename", "landed_at"])
                .withColumn("closed_at", closing_time(F.col("month"), closing_day))
                .where((F.col("landed_at") < F.col("closed_at"))
                       & (F.col("next_at").isNull() | (F.col("next_at") >= F.col("closed_at")))))

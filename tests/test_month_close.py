@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commission_engine.feeds import ALL_FEEDS, DEALS, ROUTY
+from commission_engine.functions.dates import EVENT_TIME_LAYOUTS
 from commission_engine.plans import jobs, lookup_history, month_close, quarantine
 from commission_engine.plans.monitoring import source_registry_updates
 from commission_engine.plans.reports import tracked_source_daily
@@ -43,6 +44,14 @@ def test_late_correction_and_new_terms(spark):
     assert got == {("a", 1): (17.0, 24.0, 7.0), ("a", 2): (22.0, 27.0, 5.0), ("b", 2): (8.0, 8.0, 0.0)}
 
 
+def test_month_is_read_once_per_row(spark):
+    rows = _feeds(spark, traffic=[_traffic("2024-01-10.csv", _at(1, 11), "2024-01-10", "a", 10)]).traffic
+    closed = month_close._closed_events(rows, ["marketing_source", "operator"], F.lit(dt.date(2024, 5, 1)), 5)
+    plan = closed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(EVENT_TIME_LAYOUTS[0][1]) == 1
+    assert [r.marketing_source for r in closed.collect()] == ["2024-01 a"]
+
+
 def test_closed_months_equal_reports_over_reduced_tables(spark):
     feeds = load_feeds(spark, data_dir("odd"))
     closed = month_close.closed_commission(feeds).groupBy("marketing_source", F.trunc("date", "month").alias("month")).agg(
