@@ -3,6 +3,7 @@
 import pytest
 
 from commission_engine import queries as q
+from commission_engine.operators.deliveries import current_rows, first_rows, previous_rows
 from compare import data_dir
 
 QUERIES = ["tracked_source_daily", "tracked_source_daily_by_country", "tracked_operator_monthly",
@@ -33,3 +34,11 @@ def test_scans_push_filters_and_prune_columns(spark):
     mismatch = _scans(q.country_code_mismatch(spark, data_dir("sf0.001")))
     assert any("IsNotNull(country), IsNotNull(countryCode)" in s for s in mismatch)
     assert all("rawEarnings" not in s and "marketing_source" not in s for s in mismatch)
+
+
+@pytest.mark.parametrize("choose", [current_rows, first_rows, previous_rows])
+def test_large_feeds_are_not_shuffled_to_choose_deliveries(spark, choose):
+    lines = spark.range(10**12).selectExpr("'a.csv' AS filename", "timestamp_seconds(id % 2) AS landed_at", "id AS line")
+    plan = _plan(choose(lines))
+    semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
