@@ -1,9 +1,14 @@
 """Physical plan shape: no Python, no nested loops, pushed filters, pruned scans."""
 
+import datetime as dt
+
 import pytest
 
 from commission_engine import queries as q
 from commission_engine.operators.deliveries import current_rows, first_rows, previous_rows
+from commission_engine.plans.warehouse import Warehouse
+from commission_engine.sources import sinks
+from commission_engine.sources.tables import TABLE_FIELDS, FeedTables
 from compare import data_dir
 
 QUERIES = ["tracked_source_daily", "tracked_source_daily_by_country", "tracked_operator_monthly",
@@ -42,3 +47,20 @@ def test_large_feeds_are_not_shuffled_to_choose_deliveries(spark, choose):
     plan = _plan(choose(lines))
     semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
     assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+
+
+def test_stored_events_of_some_days_are_not_shuffled(spark, tmp_path):
+    tables = FeedTables(**{name: spark.createDataFrame([], feed.table_schema()) for name, feed in TABLE_FIELDS.items()})
+    warehouse = Warehouse(spark, tables, str(tmp_path), "2024-01-03 00:00:00")
+    days = spark.createDataFrame([(dt.date(2024, 1, 2),)], "event_day date")
+    clicks = spark.createDataFrame([("a", dt.date(2024, 1, 1), 1.0), ("a", dt.date(2024, 1, 2), 2.0)],
+                                   "source_id string, event_date date, clicks double")
+    sinks.replace_keys(clicks, clicks, warehouse.path("silver", "clean_clicks"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        chosen = warehouse._cleaned(days).clicks
+        assert "hashpartitioning" not in _plan(chosen)
+        assert [r.clicks for r in chosen.collect()] == [2.0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
