@@ -30,6 +30,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -87,73 +88,90 @@ def unpack(sizes: list[int], planes: bytes, count: int) -> np.ndarray:
                            for b in range(blocks)])
 
 
+# Signs that stand for bytes in byte-level vocabularies: visible characters for themselves, the others from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
+
+
+def byte_signs(text: str) -> str:
+    """The UTF-8 bytes of a text as a byte-level vocabulary spells them."""
+    return text.encode().decode("latin-1").translate(BYTE_SIGNS)
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` lists those not learned yet."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Tokenises texts with a vocabulary that never joins letters across words.
 
     The tokenizer splits a text into runs of letters, single digits and runs of
-    symbols, and encodes each by itself. Most of them have been seen before, so
-    the ids of each run are kept and only new runs go to the tokenizer. Texts
-    with characters beyond common Latin letters, and those that spell out a
-    special token, are left to the tokenizer as a whole. So is every text if the
-    vocabulary file prepares or splits texts in another way than assumed here.
+    symbols, and encodes each by itself. No run goes across white space, and most
+    words between white space have been seen before, so the ids of each word are kept
+    and only new words are encoded. Texts with characters beyond common Latin
+    letters, and those that spell out a special token, are left to the tokenizer as
+    a whole. So is every text if the vocabulary file prepares or splits texts in
+    another way than assumed here.
     """
 
     # How the vocabulary file must prepare a text and split it into runs.
     PREPARED = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
-    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    SPLIT = [{"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+              "behavior": "Removed", "invert": True},
+             {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
 
     LETTERS = "a-zªµºß-öø-ſ"
     RUNS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+")
-    UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7E¡-±´-¸º»¿-ſ]|<\|")
-    MOST_RUNS = 400_000
+    UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7E¡-±´-¸º»¿-ſ]")
+    MOST_WORDS = 400_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         settings = json.loads(self.tokenizer.to_str())
-        splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
         self.known_rules = ((settings["normalizer"] or {}).get("normalizers") == self.PREPARED
-                            and splitters[0].get("pattern") == {"Regex": self.SPLIT}
-                            and settings["model"].get("end_of_word_suffix") == "</w>")
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_run = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+                            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == self.SPLIT
+                            and settings["model"]["type"] == "BPE")
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.ids, self.bounds = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
-    def _learn(self, runs: list[str]) -> None:
-        texts = [" ".join(runs[at:at + 1000]) for at in range(0, len(runs), 1000)]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        new = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in encoded])
-        ends = np.flatnonzero(self.ends_run[new]) + 1
-        if len(ends) != len(runs):
-            raise ValueError("the tokenizer doesn't encode runs of letters by themselves")
-        self.known.update(zip(runs, range(len(self.known), len(self.known) + len(runs))))
-        self.bounds = np.concatenate([self.bounds, ends + len(self.ids)])
-        self.ids = np.concatenate([self.ids, new])
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words. They need no more preparing, so the tokenizer's model gets their runs at once."""
+        tokenize, runs = self.tokenizer.model.tokenize, self.RUNS.findall
+        learned = [[token.id for run in runs(word) for token in tokenize(run if run.isascii() else byte_signs(run))]
+                   for word in words]
+        counts = np.fromiter(map(len, learned), np.int64, len(learned))
+        self.bounds = np.concatenate([self.bounds, np.cumsum(counts) + len(self.ids)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(learned), np.uint32, int(counts.sum()))])
+
+    def _is_usual(self, text: str) -> bool:
+        return self.known_rules and "<|" not in text and not self.UNUSUAL.search(text)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        split = [None if not self.known_rules or self.UNUSUAL.search(t) else self.RUNS.findall(t.lower()) for t in texts]
-        new = {run for runs in split if runs for run in runs}.difference(self.known)
-        if new and len(self.known) + len(new) > self.MOST_RUNS:
+        if len(self.known) > self.MOST_WORDS:
             self._forget()
-            new = {run for runs in split if runs for run in runs}
-        if new:
-            self._learn(list(new))
-        out = []
-        for text, runs in zip(texts, split):
-            if runs is None:
-                encoded = self.tokenizer.encode(text, add_special_tokens=False).ids
-                out.append(np.array(encoded, dtype=np.uint32))
-            else:
-                out.append(self._gather(np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))))
-        return out
-
-    def _gather(self, runs: np.ndarray) -> np.ndarray:
-        starts, counts = self.bounds[runs], self.bounds[runs + 1] - self.bounds[runs]
+        split = [text.lower().split() if self._is_usual(text) else None for text in texts]
+        numbers = [None if words is None else np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+                   for words in split]
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32) if words is None
+                else self._gather(words) for text, words in zip(texts, numbers)]
+
+    def _gather(self, words: np.ndarray) -> np.ndarray:
+        starts, counts = self.bounds[words], self.bounds[words + 1] - self.bounds[words]
         before = np.cumsum(counts) - counts
         return self.ids[np.repeat(starts - before, counts) + np.arange(int(counts.sum()))]
 

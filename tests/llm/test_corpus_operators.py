@@ -248,6 +248,15 @@ def test_planes_round_trip(bits):
         assert (token_store.unpack(sizes, planes, len(part)) == part).all()
 
 
+def test_words_between_white_space_are_encoded_once():
+    encoder, library = token_store.WordEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    usual = [chr(c) for c in range(0x180) if not encoder.UNUSUAL.search(chr(c))]
+    texts = ["Well, it's 42% \t\n\r'stop'; well, IT'S", "", " ", "".join(usual), " ".join(usual), "é".join(usual), "'s".join(usual)]
+    got = [ids.tolist() for ids in encoder.encode(texts)]
+    assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert list(encoder.known)[:4] == ["well,", "it's", "42%", "'stop';"]
+
+
 def test_token_store(spark, docs, nothing, tmp_path):
     token_store.write_store(docs, str(tmp_path / "store"), VOCABULARY, end_id=2)
     got = sorted(map(tuple, token_store.read_documents(spark, str(tmp_path / "store")).collect()))
