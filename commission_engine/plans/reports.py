@@ -6,8 +6,8 @@ and clicks, so the reports first sum the fact per (source id, report key) and
 price the sums: the fact is reduced to one row per source and key before it
 meets the deal dimension, and the result equals pricing every row (decimal
 arithmetic is exact). ``event_commission`` keeps the per-row form. Fact rows
-that differ in their clicks only are read as one event with a list of click
-counts, and sums count them all.
+that differ in their clicks only are read as one event with their number and the
+sum of their clicks, and sums count them all.
 
 Scraped commission is day over day: per key and day, today's scraped total
 minus the previous calendar day's raw earnings (0 when the key has no scraped
@@ -23,14 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commission_engine.functions.money import (FIXED_DEAL, MONEY, as_double, floor_at_zero, money,
+from commission_engine.functions.money import (FIXED_DEAL, MONEY, MONEY_SUM, as_double, floor_at_zero, money,
                                                row_commission)
 from commission_engine.operators.previous_day import with_previous_day
 from commission_engine.plans.star import STAR_SQL, Silver
 
 SCRAPED_SOURCE = "scrapers"
-# Type of a sum of money.
-MONEY_SUM = "decimal(28,4)"
 
 
 # ---------------------------------------------------------------- tracked
@@ -41,7 +39,7 @@ def tracked_rows(fact: DataFrame) -> DataFrame:
 
 def fact_rows() -> Column:
     """Fact rows that an event stands for: one per click count."""
-    return F.size("click_counts")
+    return F.col("fact_rows")
 
 
 def sum_over_rows(amount: str) -> Column:
@@ -54,14 +52,12 @@ def tracked_totals(events: DataFrame, keys: list[Column | str]) -> DataFrame:
 
     Rows without a source id have no dimension row and are left out.
     """
-    clicks = F.aggregate("click_counts", F.lit(0).cast(MONEY_SUM),
-                         lambda total, c: (total + F.coalesce(money(c), F.lit(0).cast(MONEY))).cast(MONEY_SUM))
     return (tracked_rows(events).where(F.col("marketing_source_id").isNotNull())
             .groupBy("marketing_source_id", "marketing_source", *keys)
             .agg(F.sum(fact_rows()).alias("n_rows"),
                  F.sum(F.when(money("raw_earnings").isNotNull(), fact_rows()).otherwise(0)).alias("n_raw"),
                  sum_over_rows("raw_earnings").alias("sum_raw"),
-                 F.sum(clicks).cast(MONEY_SUM).alias("sum_clicks")))
+                 F.sum("click_sum").cast(MONEY_SUM).alias("sum_clicks")))
 
 
 def price_totals(totals: DataFrame, deal_lookup: DataFrame) -> DataFrame:

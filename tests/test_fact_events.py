@@ -1,4 +1,4 @@
-"""The fact is kept as events with lists of click counts, so that it grows with the traffic."""
+"""The fact is kept as events with their click counts apart, so that it grows with the traffic."""
 
 import datetime as dt
 
@@ -55,3 +55,11 @@ def test_fact_rows_are_priced_without_a_shuffle(spark):
     assert "Exchange" in plan and "posexplode" in plan
     above = plan.split("Generate posexplode")[0]
     assert "Exchange hashpartitioning" not in above and "SortMergeJoin" not in above
+
+
+def test_reports_leave_lists_of_clicks_out(spark):
+    totals = reports.tracked_totals(_silver(spark, 4, 3).fact_events, ["event_date"])
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    # The plan prints each step before what feeds it; this join brings the counts to the events.
+    above, found, _ = plan.partition("Join LeftOuter, ((marketing_source")
+    assert found and "click_sum" in above and "click_counts" not in above
