@@ -6,6 +6,7 @@ from commission_engine.feeds import ALL_FEEDS
 from commission_engine.plans import reports
 from commission_engine.plans.file_audit import trace_file_earnings
 from commission_engine.plans.star import FACT_COLUMNS, Silver
+from commission_engine.plans.warehouse import Warehouse
 from commission_engine.sources.tables import FIELD_OF_FEED, FeedTables
 
 NOON = "2024-10-26 12:00:00"
@@ -63,3 +64,11 @@ def test_reports_leave_lists_of_clicks_out(spark):
     # The plan prints each step before what feeds it; this join brings the counts to the events.
     above, found, _ = plan.partition("Join LeftOuter, ((marketing_source")
     assert found and "click_sum" in above and "click_counts" not in above
+
+
+def test_stored_events_hold_no_lists_of_clicks(spark, tmp_path):
+    silver = _silver(spark, 4, 3)
+    stored = Warehouse(spark, silver.feeds, str(tmp_path), "2024-10-30 08:00:00").refresh(tuple(f.name for f in ALL_FEEDS[:4]))
+    assert "click_counts" not in stored.fact_events.columns and stored.fact_events.count() == 4
+    for of in (lambda s: s.fact.select(*FACT_COLUMNS), lambda s: s.numbered_fact(), reports.tracked_source_daily):
+        assert sorted(map(str, of(stored).collect())) == sorted(map(str, of(silver).collect()))
